@@ -7,7 +7,8 @@ outputs, and ``foreachBatch`` writes into a folder per epoch (overwritten if
 an epoch is replayed after a failure) for running aggregates. A restarted
 query resumes from its last committed offset, so no row is counted or
 written twice. Each job runs until it has caught up (``availableNow``) and
-returns the result as a batch DataFrame.
+returns the result as a batch DataFrame. Passing the same ``run_dir`` again
+resumes the query from its checkpoint.
 
 State grows with the number of distinct keys (claim ids, calls, docs per
 round): on a cluster, use the RocksDB state store provider
@@ -70,9 +71,9 @@ def all_epochs(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
-def stream_silver_counts(spark: SparkSession, d: str) -> DataFrame:
+def stream_silver_counts(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Daily (UTC) counts of distinct claims per silver label, late and repeated rows included."""
-    run = new_run_dir(spark, "stream-silver-counts")
+    run = run_dir or new_run_dir(spark, "stream-silver-counts")
     src = stream_table(spark, d, "claims")
     counts = (src.dropDuplicates(["id"])
               .select(utc_day("ingested_at").alias("day"), silver_label_expr(src.columns).alias(LABEL_COL))
@@ -81,9 +82,9 @@ def stream_silver_counts(spark: SparkSession, d: str) -> DataFrame:
     return latest_epoch(spark, f"{run}/out").select("day", LABEL_COL, "n")
 
 
-def stream_dedupe_corpus(spark: SparkSession, d: str) -> DataFrame:
+def stream_dedupe_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Each new claim id written once to a Parquet table, however late a repeat arrives."""
-    run = new_run_dir(spark, "stream-dedupe")
+    run = run_dir or new_run_dir(spark, "stream-dedupe")
     src = stream_table(spark, d, "claims").select("id", "text", "dataset_split", "ingested_at")
     _run(src.dropDuplicates(["id"]).writeStream.format("parquet").option("path", f"{run}/out")
          .outputMode("append"), f"{run}/checkpoint")
@@ -96,9 +97,9 @@ def _final_calls(src: DataFrame) -> DataFrame:
     return src.groupBy("run_id", "doc_id").agg(F.max_by(payload, order).alias("_last"))
 
 
-def stream_judge_assessments(spark: SparkSession, d: str) -> DataFrame:
+def stream_judge_assessments(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Current assessment per (round, doc): a later attempt replaces an earlier one."""
-    run = new_run_dir(spark, "stream-assessments")
+    run = run_dir or new_run_dir(spark, "stream-assessments")
     finals = _final_calls(stream_table(spark, d, "judge_calls")).select(
         "run_id", "doc_id", F.col("_last.call_id").alias("call_id"),
         *[F.col(f"_last.a.{c}").alias(c) for c in ASSESSMENT_FIELDS])
@@ -116,9 +117,9 @@ def _round_rollup(per_doc: DataFrame) -> DataFrame:
         .withColumn("fallback_share", F.col("n_fallback") / F.col("n_docs")))
 
 
-def stream_judge_fallback_summary(spark: SparkSession, d: str) -> DataFrame:
+def stream_judge_fallback_summary(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Per-round docs, calls, retries, failed calls and fallback docs, kept current."""
-    run = new_run_dir(spark, "stream-fallbacks")
+    run = run_dir or new_run_dir(spark, "stream-fallbacks")
     calls = stream_table(spark, d, "judge_calls").dropDuplicates(["call_id"])
     order = F.struct("attempt", "requested_at", "call_id")
     per_doc = calls.groupBy("run_id", "doc_id").agg(
@@ -131,7 +132,8 @@ def stream_judge_fallback_summary(spark: SparkSession, d: str) -> DataFrame:
         "run_id", "n_docs", "n_calls", "n_retries", "n_failed_calls", "n_fallback", "fallback_share")
 
 
-def stream_uncertain_top_k(spark: SparkSession, d: str, model=None, k: int = 100) -> DataFrame:
+def stream_uncertain_top_k(spark: SparkSession, d: str, model=None, k: int = 100,
+                           run_dir: str | None = None) -> DataFrame:
     """Score arriving v1 vectors with a fixed model; keep the k most uncertain claims.
 
     State holds one small (embedded_at, p, u) record per claim, not its vector.
@@ -141,7 +143,7 @@ def stream_uncertain_top_k(spark: SparkSession, d: str, model=None, k: int = 100
         from claimlab.plans import jobs
         model, featured = jobs._fitted(spark, d)
         featured.unpersist()
-    run = new_run_dir(spark, "stream-top-k")
+    run = run_dir or new_run_dir(spark, "stream-top-k")
     ids = spark.read.schema(SCHEMAS["claims"]).parquet(table_path(d, "claims")) \
                .select(F.col("id").alias("claim_id")).distinct()
     vec = (stream_table(spark, d, "claim_vectors")
@@ -163,9 +165,9 @@ def stream_uncertain_top_k(spark: SparkSession, d: str, model=None, k: int = 100
     return latest_epoch(spark, f"{run}/out").select("rank", "claim_id", "p_green", "u")
 
 
-def stream_vector_quarantine(spark: SparkSession, d: str) -> DataFrame:
+def stream_vector_quarantine(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Route arriving vectors: valid rows onward, bad rows (first reason) to a quarantine."""
-    run = new_run_dir(spark, "stream-quarantine")
+    run = run_dir or new_run_dir(spark, "stream-quarantine")
     ids = spark.read.schema(SCHEMAS["claims"]).parquet(table_path(d, "claims")) \
                .select(F.col("id").alias("claim_id")).distinct().withColumn("_known", F.lit(True))
     src = stream_table(spark, d, "claim_vectors").dropDuplicates(VECTOR_ROW_KEY)
