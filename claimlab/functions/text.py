@@ -29,22 +29,3 @@ def is_blank(text: str | Column = "text") -> Column:
     """True for an empty text or one of white space only (tabs, CR, LF, no-break spaces...)."""
     col = F.col(text) if isinstance(text, str) else text
     return col.rlike(f"^{WHITE_SPACE_CLASS}*$")
-
-
-def shingles(word_array: Column, size: int = 5) -> Column:
-    """Runs of ``size`` consecutive words joined by a space; a shorter text is one shingle.
-
-    Built from ``size`` shifted slices of the word array joined element-wise
-    with ``zip_with``, so the cost is linear in the number of words (a lambda
-    indexing into the array would re-evaluate it once per shingle, because
-    Spark does not share subexpressions inside lambdas).
-    """
-    n = F.size(word_array)
-    count = F.greatest(n - (size - 1), F.lit(1))
-    runs = F.slice(word_array, 1, count)
-    for j in range(1, size):
-        runs = F.zip_with(runs, F.slice(word_array, j + 1, count),
-                          lambda a, b: F.concat(a, F.lit(" "), b))
-    return (F.when(n == 0, F.array().cast("array<string>"))
-             .when(n < size, F.array(F.array_join(word_array, " ")))
-             .otherwise(runs))

@@ -2,7 +2,9 @@
 
 Near duplicates use MinHash locality-sensitive hashing on 5-word shingles:
 
-1. Each text becomes a set of 64-bit shingle hashes (JVM-side expressions).
+1. Words are split and hashed JVM-side; one vectorised pandas UDF per text
+   combines each run of five word hashes into a shingle hash, keeps the
+   sorted distinct set, and computes its MinHash signature.
 2. Texts with the same shingle set (exact copies, or copies that differ only
    in case or separators) collapse into one class before any pairing, keyed
    by a 64-bit hash of the sorted set; the class is reported as a star of
@@ -10,7 +12,7 @@ Near duplicates use MinHash locality-sensitive hashing on 5-word shingles:
    copied many times therefore adds one row per copy, never a quadratic
    block, and the skewed join that attaches members to their class is split
    by adaptive execution.
-3. One representative per class gets a MinHash signature of ``bands * rows``
+3. Each class's representative contributes its ``bands * rows`` MinHash
    values; each band's hash becomes a bucket key.
 4. Representatives sharing a bucket become candidate pairs, which are
    verified with their exact jaccard. With 10 bands of 5 rows a pair at
@@ -19,10 +21,65 @@ Near duplicates use MinHash locality-sensitive hashing on 5-word shingles:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.functions.text import shingles, words
+from claimlab.functions.text import words
+from claimlab.session import ship_package
+
+
+def _hash_family(k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Multipliers (odd) and offsets of k multiply-shift hash functions on 64-bit keys."""
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2**62, size=k, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    b = rng.integers(0, 2**62, size=k, dtype=np.int64).astype(np.uint64)
+    return a, b
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: spreads combined word hashes over all 64 bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def shingle_minhash_udf(size: int = 5, k: int = 50, seed: int = 42):
+    """A pandas UDF from per-word hashes to (sorted distinct shingle hashes, k MinHash values).
+
+    A shingle's hash combines its word hashes by position, so equal shingles
+    hash equally; a text of 1 to ``size - 1`` words has one shingle, a
+    wordless text none (an empty set and a null signature). Each text is one
+    vectorised NumPy pass, where interpreted per-shingle lambdas would cost a
+    call per shingle and hash function.
+    """
+    a, b = _hash_family(k, seed)
+    pos, _ = _hash_family(size, seed + 1)
+
+    @F.pandas_udf("struct<set: array<bigint>, sig: array<bigint>>")
+    def shingle_minhash(word_hashes: pd.Series) -> pd.DataFrame:
+        sets, sigs = [], []
+        with np.errstate(over="ignore"):
+            for arr in word_hashes:
+                w = np.asarray(arr, dtype=np.int64).view(np.uint64)
+                n = len(w)
+                if n == 0:
+                    sets.append([])
+                    sigs.append(None)
+                    continue
+                width = min(n, size)
+                count = n - width + 1
+                comb = np.zeros(count, dtype=np.uint64) + np.uint64(width)
+                for j in range(width):
+                    comb = comb + w[j:j + count] * pos[j]
+                shingles = np.unique(_mix(comb))
+                sets.append(shingles.view(np.int64))
+                sigs.append(((a[:, None] * shingles[None, :] + b[:, None]) >> np.uint64(1))
+                            .min(axis=1).astype(np.int64))
+        return pd.DataFrame({"set": sets, "sig": sigs})
+
+    return shingle_minhash
 
 
 def duplicate_text_groups(claims: DataFrame, key: str = "id") -> DataFrame:
@@ -32,36 +89,42 @@ def duplicate_text_groups(claims: DataFrame, key: str = "id") -> DataFrame:
             .where(F.col("n_ids") >= 2).select("min_id", "n_ids", "text"))
 
 
-def shingle_sets(claims: DataFrame, key: str = "id", size: int = 5) -> DataFrame:
-    """(key, set): sorted distinct 64-bit hashes of the text's word shingles; wordless texts dropped."""
-    with_words = claims.where(F.col("text").isNotNull()).select(key, words("text").alias("_w"))
-    sets = with_words.select(
-        key, F.array_sort(F.array_distinct(F.transform(shingles(F.col("_w"), size),
-                                                       lambda s: F.xxhash64(s)))).alias("set"))
+def shingle_sets(claims: DataFrame, key: str = "id", size: int = 5, bands: int = 10,
+                 rows: int = 5) -> DataFrame:
+    """(key, set, sig): sorted distinct shingle hashes and MinHash signature; wordless texts dropped."""
+    ship_package(claims.sparkSession)
+    sig = shingle_minhash_udf(size, bands * rows)
+    hashed = claims.where(F.col("text").isNotNull()).select(
+        key, F.transform(words("text"), lambda w: F.xxhash64(w)).alias("_wh"))
+    sets = hashed.select(key, sig(F.col("_wh")).alias("_s")).select(key, "_s.set", "_s.sig")
     return sets.where(F.size("set") > 0)
 
 
 def near_duplicate_pairs(claims: DataFrame, key: str = "id", min_jaccard: float = 0.7,
-                         bands: int = 10, rows: int = 5, size: int = 5) -> DataFrame:
-    """Pairs (id_a < id_b, jaccard) of texts whose shingle sets are at least ``min_jaccard`` alike."""
-    sets = shingle_sets(claims, key, size).withColumn("_sk", F.xxhash64("set"))
+                         bands: int = 10, rows: int = 5, size: int = 5,
+                         sets: DataFrame | None = None) -> DataFrame:
+    """Pairs (id_a < id_b, jaccard) of texts whose shingle sets are at least ``min_jaccard`` alike.
+
+    ``sets`` may pass in a persisted :func:`shingle_sets` result, which the
+    star and the candidate branches both read.
+    """
+    if sets is None:
+        sets = shingle_sets(claims, key, size, bands, rows)
+    sets = sets.withColumn("_sk", F.xxhash64("set"))
     # One class per shingle set; min() combines map-side, so a text copied by a
     # third of the corpus is still one small partial aggregate per task.
-    classes = sets.groupBy("_sk").agg(F.min(key).alias("rep"), F.first("set").alias("set"))
+    classes = sets.groupBy("_sk").agg(F.min(key).alias("rep"), F.first("set").alias("set"),
+                                      F.first("sig").alias("sig"))
     star = (sets.select("_sk", F.col(key).alias("member"))
             .join(classes.select("_sk", "rep"), "_sk")
             .where(F.col("member") != F.col("rep"))
             .select(F.col("rep").alias("id_a"), F.col("member").alias("id_b"),
                     F.lit(1.0).alias("jaccard")))
-    reps = classes.select("rep", "set")
-    k = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                      lambda j: F.array_min(F.transform(F.col("set"), lambda h: F.xxhash64(h, j))))
+    reps = classes.select("rep", "set", "sig")
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                             lambda b: F.struct(b.alias("band"),
                                                F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("bucket")))
-    buckets = (reps.select("rep", sig.alias("sig"))
-               .select("rep", F.explode(band_keys).alias("bk"))
+    buckets = (reps.select("rep", F.explode(band_keys).alias("bk"))
                .select("rep", "bk.band", "bk.bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))

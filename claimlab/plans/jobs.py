@@ -13,6 +13,7 @@ allows, up to the default 25,000 rows per class: the library's default
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,7 +187,15 @@ def duplicate_text_groups(spark: SparkSession, d: str) -> DataFrame:
 
 
 def near_duplicate_claims(spark: SparkSession, d: str) -> DataFrame:
-    return duplicates.near_duplicate_pairs(_claims(spark, d, spread=True).select("id", "text"))
+    """Near-duplicate pairs, written to the run folder; the shingle sets are built once."""
+    out = new_run_dir(spark, "near-duplicates")
+    sets = duplicates.shingle_sets(_claims(spark, d, spread=True).select("id", "text")) \
+                     .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        duplicates.near_duplicate_pairs(None, sets=sets).write.mode("overwrite").parquet(out)
+    finally:
+        sets.unpersist()
+    return spark.read.parquet(out)
 
 
 def split_text_leakage(spark: SparkSession, d: str) -> DataFrame:
