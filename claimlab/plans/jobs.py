@@ -105,8 +105,8 @@ def rows_of_class(spark: SparkSession, d: str, c: int = 1) -> DataFrame:
 
 def balanced_sample(spark: SparkSession, d: str) -> DataFrame:
     lab = _labelled(spark, d)
-    n = sampling.largest_balanced_n(lab, LABEL_COL, cap=stage1.DEFAULT_N_PER_CLASS)
-    return sampling.balanced_sample(lab, LABEL_COL, "id", n, SEED).select("id", "text", LABEL_COL)
+    return sampling.balanced_sample(lab, LABEL_COL, "id", stage1.DEFAULT_N_PER_CLASS, SEED,
+                                    shrink_to_fit=True).select("id", "text", LABEL_COL)
 
 
 def shuffle_rows(spark: SparkSession, d: str) -> DataFrame:

@@ -30,10 +30,8 @@ def working_set(corpus: DataFrame, n_per_class: int = DEFAULT_N_PER_CLASS, seed:
     smallest class (the largest balanced sample available).
     """
     labelled = labelled_corpus(corpus, prefix)
-    n = n_per_class
-    if shrink_to_fit:
-        n = sampling.largest_balanced_n(labelled, LABEL_COL, cap=n_per_class)
-    sample = sampling.balanced_sample(labelled, LABEL_COL, "id", n, seed)
+    sample = sampling.balanced_sample(labelled, LABEL_COL, "id", n_per_class, seed,
+                                      shrink_to_fit=shrink_to_fit)
     return sampling.assign_splits(sample, "id", seed=seed)
 
 
