@@ -15,6 +15,7 @@ from claimlab.plans.stage3 import judge_pending
 # Ship this module's stand-in client to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Judge replies below are made up for the test.
 VALID = {"llm_green_suggested": 1, "llm_confidence": "high", "llm_rationale": "r"}
 
 

@@ -12,9 +12,10 @@ def _job(name):
     return getattr(jobs, name, None) or getattr(stream_jobs, name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    folder = f"{data_dir}/sf0.01"
+def test_job_matches_reference_sql(spark, data_dir, name, scale):
+    folder = f"{data_dir}/{scale}"
     got = rows_of(_job(name)(spark, folder).collect())
     want = duckdb_rows(folder, REFERENCE_SQL[name])
     assert len(got) == len(want)
