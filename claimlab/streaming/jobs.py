@@ -35,12 +35,24 @@ def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int
     """A stream over table ``name`` of folder ``base`` with its declared schema."""
     path = table_path(base, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    lp = local_path(path)
-    if lp is not None and os.path.isfile(lp):
-        return reader.option("pathGlobFilter", os.path.basename(lp)).parquet(os.path.dirname(path))
+    if _is_file(spark, path):
+        # A file source watches folders: watch the parent, keep only this file.
+        parent, leaf = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", leaf).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop-compatible file system."""
+    lp = local_path(path)
+    if lp is not None:
+        return os.path.isfile(lp)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def utc_day(ts: str):
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
