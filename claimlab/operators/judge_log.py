@@ -42,22 +42,34 @@ def final_assessment_per_doc(calls: DataFrame) -> DataFrame:
                        *[F.col(f"_last.a.{c}").alias(c) for c in ASSESSMENT_FIELDS])
 
 
-def fallback_summary_from(calls: DataFrame, finals: DataFrame) -> DataFrame:
-    """Per round: docs, calls, retries, failed calls and fallback docs."""
-    per_round = unique_calls(calls).groupBy("run_id").agg(
-        F.countDistinct("doc_id").alias("n_docs"),
-        F.count(F.lit(1)).alias("n_calls"),
-        F.count_if(F.col("attempt") > 1).alias("n_retries"),
-        F.count_if(F.col("status") != "ok").alias("n_failed_calls"))
-    fb = finals.groupBy("run_id").agg(F.count_if(F.col("is_fallback")).alias("n_fallback"))
-    return (per_round.join(fb, "run_id", "left")
-            .select("run_id", "n_docs", "n_calls", "n_retries", "n_failed_calls",
-                    F.coalesce("n_fallback", F.lit(0)).cast("bigint").alias("n_fallback"))
-            .withColumn("fallback_share", F.col("n_fallback") / F.col("n_docs")))
+def calls_per_doc(calls: DataFrame) -> DataFrame:
+    """Per (run_id, doc_id): calls, retries, failed calls, and whether the final answer fell back.
+
+    ``calls`` must hold one row per call_id.
+    """
+    order = F.struct("attempt", "requested_at", "call_id")
+    return calls.groupBy("run_id", "doc_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.count_if(F.col("status") != "ok").alias("failed"),
+        F.max_by(parse_assessment("response", "status", "error")["is_fallback"], order).alias("fallback"))
+
+
+def round_rollup(per_doc: DataFrame) -> DataFrame:
+    """Per round: docs, calls, retries, failed calls, fallback docs and their share."""
+    return (per_doc.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.sum("calls").cast("bigint").alias("n_calls"),
+        F.sum("retries").cast("bigint").alias("n_retries"),
+        F.sum("failed").cast("bigint").alias("n_failed_calls"),
+        F.count_if(F.col("fallback")).alias("n_fallback"))
+        .withColumn("fallback_share", F.col("n_fallback") / F.col("n_docs")))
 
 
 def judge_fallback_summary(calls: DataFrame) -> DataFrame:
-    return fallback_summary_from(calls, final_assessment_per_doc(calls))
+    """Per round: docs, calls, retries, failed calls and docs whose final answer fell back.
+
+    One scan: calls are de-duplicated, summarised per (round, doc), then per round.
+    """
+    return round_rollup(calls_per_doc(unique_calls(calls)))
 
 
 def judge_confidence_counts(calls: DataFrame) -> DataFrame:

@@ -113,6 +113,15 @@ def unique_claims(df: DataFrame, key: str = "id", partitions: int | None = None)
     return df.dropDuplicates([key])
 
 
+def merge_deliveries(existing: DataFrame, delivery: DataFrame, key: str = "id") -> DataFrame:
+    """The merged corpus after a new delivery: one row per id, by column name.
+
+    Idempotent: merging a delivery whose ids are already present (a repeated
+    delivery) gives the same table, since rows sharing an id are identical.
+    """
+    return unique_claims(existing.unionByName(delivery.select(*existing.columns)), key)
+
+
 def work_partitions(spark: SparkSession) -> int:
     """Partition count for CPU-heavy per-row work: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

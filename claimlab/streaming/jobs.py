@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimlab.functions.judging import parse_assessment
 from claimlab.functions.labels import LABEL_COL, silver_label_expr
-from claimlab.operators.judge_log import ASSESSMENT_FIELDS
+from claimlab.operators.judge_log import ASSESSMENT_FIELDS, calls_per_doc, round_rollup
 from claimlab.operators.selection import uncertainty_expr
 from claimlab.operators.vectors import VECTOR_ROW_KEY, usable_vector, vector_problem
 from claimlab.session import local_path, new_run_dir
@@ -120,25 +120,11 @@ def stream_judge_assessments(spark: SparkSession, d: str, run_dir: str | None =
     return latest_epoch(spark, f"{run}/out")
 
 
-def _round_rollup(per_doc: DataFrame) -> DataFrame:
-    return (per_doc.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum("calls").cast("bigint").alias("n_calls"),
-        F.sum("retries").cast("bigint").alias("n_retries"),
-        F.sum("failed").cast("bigint").alias("n_failed_calls"),
-        F.count_if(F.col("fallback")).alias("n_fallback"))
-        .withColumn("fallback_share", F.col("n_fallback") / F.col("n_docs")))
-
-
 def stream_judge_fallback_summary(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Per-round docs, calls, retries, failed calls and fallback docs, kept current."""
     run = run_dir or new_run_dir(spark, "stream-fallbacks")
-    calls = stream_table(spark, d, "judge_calls").dropDuplicates(["call_id"])
-    order = F.struct("attempt", "requested_at", "call_id")
-    per_doc = calls.groupBy("run_id", "doc_id").agg(
-        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("attempt") > 1).alias("retries"),
-        F.count_if(F.col("status") != "ok").alias("failed"),
-        F.max_by(parse_assessment("response", "status", "error")["is_fallback"], order).alias("fallback"))
-    _run(per_doc.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{run}/out", _round_rollup)),
+    per_doc = calls_per_doc(stream_table(spark, d, "judge_calls").dropDuplicates(["call_id"]))
+    _run(per_doc.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{run}/out", round_rollup)),
          f"{run}/checkpoint")
     return latest_epoch(spark, f"{run}/out").select(
         "run_id", "n_docs", "n_calls", "n_retries", "n_failed_calls", "n_fallback", "fallback_share")

@@ -58,3 +58,15 @@ def test_registered_round_runs(spark, data_dir):
     rows = sheet.collect()
     assert 0 < len(rows) <= 100
     assert sheet.where(F.col("llm_rationale").isNull()).count() == 0
+
+
+def test_corpus_merge_is_idempotent(spark, data_dir):
+    from claimlab.sources.tables import load_corpus, merge_deliveries
+
+    raw = load_corpus(spark, table_path(f"{data_dir}/sf0.01", "claims"), None).select("id", "text", "dataset_split")
+    merged = jobs.dedupe_corpus_rows(spark, f"{data_dir}/sf0.01").select("id", "text", "dataset_split")
+    once = sorted(map(tuple, merged.collect()))
+    assert len(once) == raw.select("id").distinct().count()
+    again = merge_deliveries(merged, raw.where("id % 3 = 0"))
+    assert sorted(map(tuple, again.collect())) == once
+    assert sorted(map(tuple, merge_deliveries(merged, merged).collect())) == once
