@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.session import ship_package
+from claimlab.llm.runtime import prepare
 
 #: The split pattern that belongs to the published 50k byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -212,11 +212,11 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text
     Other columns are ignored, repeated rows give repeated results, and an
     empty table an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select(F.col(key), encoder(docs.sparkSession, ranks_path)(F.col(text)).alias("ids"))
 
 
 def with_decoded(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with a binary column ``decoded``: the bytes of each row's ``ids``."""
-    ship_package(encoded.sparkSession)
+    prepare(encoded.sparkSession)
     return encoded.withColumn("decoded", decoder(encoded.sparkSession, ranks_path)(F.col("ids")))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.session import ship_package
+from claimlab.llm.runtime import prepare
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def format_conversations(rows: DataFrame, template: Template = Template()) -> Da
     conversation, turn and segment within each partition. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
 
     def segments(batches):
         conv, turn, last = object(), 0, None

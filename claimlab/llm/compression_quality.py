@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.session import ship_package
+from claimlab.llm.runtime import prepare
 
 #: (smallest size in bytes, lowest ratio, highest ratio): the band for texts from that size on.
 #: Short texts carry a fixed header and have little to repeat, so their bands are wide.
@@ -122,11 +122,11 @@ def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text", **r
     Other columns are ignored, whatever their names; repeated rows give
     repeated results; an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select(F.col(key), quality_verdict(F.col(text), **rules).alias("_q")).select(key, "_q.*")
 
 
 def keep_good_text(docs: DataFrame, text: str = "text", **rules) -> DataFrame:
     """The documents whose text passes, with all their columns."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.where(quality_verdict(F.col(text), **rules)["kept"])

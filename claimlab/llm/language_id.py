@@ -20,7 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.session import ship_package
+from claimlab.llm.runtime import prepare
 
 DIM = 1024
 UNDETERMINED = "und"
@@ -105,7 +105,7 @@ def learn_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text", di
     Tasks bundle their own rows, so one ``dim``-long sum per language and task
     is all that moves, and one per language reaches the driver.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
@@ -161,6 +161,6 @@ def identify(text: Column, languages: list[str], prototypes: np.ndarray, seed: i
 def keep_identified(docs: DataFrame, languages: list[str], prototypes: np.ndarray, text: str = "text",
                     min_score: float = 0.1) -> DataFrame:
     """The documents, with all their columns, whose text is in a learned language; those without a letter go too."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     found = identify(F.col(text), languages, prototypes)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

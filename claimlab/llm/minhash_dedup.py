@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlab.llm.components import connected_components
-from claimlab.session import shared_dir, ship_package
+from claimlab.llm.runtime import prepare
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -213,8 +213,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key
     all its rows; other columns are ignored; an empty table gives an empty
     result.
     """
-    ship_package(docs.sparkSession)
-    shared_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     sketched = texts.select("id", sketch("text").alias("s")).where("s is not null").select("id", "s.*").checkpoint()
     classes = sketched.groupBy("high", "low").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))

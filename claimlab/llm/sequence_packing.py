@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlab.llm.byte_bpe import PATTERN
-from claimlab.session import shared_dir, ship_package
+from claimlab.llm.runtime import prepare
 
 SEQUENCE_TOKENS = 2048
 #: Pieces packed together; a group leaves at most a few sequences with a gap.
@@ -51,7 +51,7 @@ def _encoding(tokenizer: str) -> tiktoken.Encoding:
 
 def token_ids(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> DataFrame:
     """(key, ids): each text's token ids and a closing ``end_id``, as little-endian 32-bit integers."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     last = end_id.to_bytes(4, "little")
@@ -178,7 +178,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: str =
     The pieces are written to the shared checkpoint folder first, so that
     counting and packing them never tokenises a text twice.
     """
-    shared_dir(pieces.sparkSession)
+    prepare(pieces.sparkSession)
     pieces = pieces.checkpoint()
     groups = max(1, -(-pieces.count() // group_pieces))
 

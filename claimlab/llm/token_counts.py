@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.session import ship_package
+from claimlab.llm.runtime import prepare
 
 MARK = "▁"
 #: Largest broadcast table, in words, and how many documents it is learned from (it only saves time).
@@ -116,7 +116,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, key: str =
     A null or empty text has 0 bytes and 0 tokens. Other columns are ignored,
     repeated rows give repeated results, and an empty table an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     count = token_counter(docs.sparkSession, model_path, frequent_words(docs, text))
     size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("bigint")
     return (docs.select(F.col(key), size.alias("n_bytes"), count(F.col(text)).alias("n_tokens"))

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlab.session import shared_dir
+from claimlab.llm.runtime import prepare
 
 #: (verdict, host, path prefix)
 DEFAULT_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -100,7 +100,7 @@ def judge_urls(pages: DataFrame, rules=DEFAULT_RULES, min_support: float = MIN_S
     included, is allowed. Other columns are ignored, repeated rows give
     repeated results, and an empty table an empty result.
     """
-    shared_dir(pages.sparkSession)
+    prepare(pages.sparkSession)
     judged = (pages.select(F.col(key), F.col(url).alias("_url"))
               .withColumns({"host": host(F.col("_url")), "path": path(F.col("_url"))})
               .withColumns({"_listed": listed_rule(rules), "tokens": url_tokens(F.col("_url"))})

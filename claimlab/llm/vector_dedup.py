@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlab.llm.components import connected_components
-from claimlab.session import shared_dir, ship_package
+from claimlab.llm.runtime import prepare
 
 MIN_COSINE = 0.93
 BLOCK_ROWS = 2048
@@ -83,8 +83,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_rows:
     no links, nor has one of another length than its partner's. Other columns
     are ignored. Repeated keys count as one node with the links of all its rows.
     """
-    ship_package(vectors.sparkSession)
-    shared_dir(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     usable = (vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("x"),
                              F.col(group).alias("g"), F.size(vector).alias("d"))
               .where(F.col("g").isNotNull() & F.exists("x", lambda v: v != 0)
