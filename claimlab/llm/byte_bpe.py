@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain, filterfalse
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _CUT_UNSAFE = regex.compile(r" (?!\S)|\x00")
 _NONE = np.int32(2**31 - 1)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-#: Chunks a worker remembers before it starts afresh, and the longest it remembers, in characters.
+#: Chunks a worker remembers (frequent ones come early), and the longest of them, in characters.
 REMEMBERED_CHUNKS = 400_000
 LONGEST_REMEMBERED = 64
 
@@ -75,16 +77,27 @@ class PairTable:
         return out
 
 
+class Known(dict):
+    """Ids of the chunks a worker remembers, and for the rest those of the texts at hand."""
+
+    new: dict[str, bytes]
+
+    def __missing__(self, chunk: str) -> bytes:
+        return self.new[chunk]
+
+
 class ByteBPE:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
-        self.tokens = {r: t for t, r in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.join = PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.known = Known()
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word as little-endian 32-bit integers; words should be of similar length."""
@@ -124,11 +137,21 @@ class ByteBPE:
 
     def _learn(self, missing: set[str]) -> dict[str, bytes]:
         """Ids of chunks met for the first time."""
-        letters = {c for c in missing if c.removeprefix(" ").isalpha()}  # these are one pre-token
-        parts = {chunk: self.split(chunk) for chunk in missing - letters}
+        parts: dict[str, list[str]] = {}
+        words = set()
+        for chunk in missing:
+            core = chunk.rstrip(punctuation)
+            if core.removeprefix(" ").isalpha():  # a word, perhaps with marks after it: the pattern's commonest case
+                parts[chunk] = [core, chunk[len(core):]] if len(core) < len(chunk) else [chunk]
+            else:
+                parts[chunk] = self.split(chunk)
+            words.update(parts[chunk])
         encoded: dict[str, bytes] = {}
         buckets: dict[int, list[str]] = {}
-        for word in letters.union(*parts.values()):
+        for word in words:
+            if word in self.known:
+                encoded[word] = self.known[word]
+                continue
             data = word.encode()
             if data in self.ranks:
                 encoded[word] = self.ranks[data].to_bytes(4, "little")
@@ -145,16 +168,12 @@ class ByteBPE:
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
         chunks = [self.split(t) if _CUT_UNSAFE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        missing = set().union(*chunks) - self.known.keys()
-        if len(self.known) + len(missing) > REMEMBERED_CHUNKS:
-            self.known.clear()
-            missing = set().union(*chunks)
-        learned = self._learn(missing)
-        self.known.update((c, ids) for c, ids in learned.items() if len(c) <= LONGEST_REMEMBERED)
-        learned = {c: ids for c, ids in learned.items() if len(c) > LONGEST_REMEMBERED}
-        if not learned:
-            return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
-        return [b"".join([self.known[x] if x in self.known else learned[x] for x in c]) for c in chunks]
+        learned = self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(chunks))))
+        self.known.new = learned
+        done = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        if len(self.known) < REMEMBERED_CHUNKS:
+            self.known.update((c, ids) for c, ids in learned.items() if len(c) <= LONGEST_REMEMBERED)
+        return done
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -165,8 +184,8 @@ def _coder(data: bytes, pattern: str) -> ByteBPE:
     return ByteBPE(parse_ranks(data), pattern)
 
 
-def _slices(texts: pa.Array, characters: int = 1 << 20):
-    """Lists of texts (null as empty) of about a million characters in all."""
+def _slices(texts: pa.Array, characters: int = 1 << 21):
+    """Lists of texts (null as empty) of about two million characters in all."""
     some, size = [], 0
     for t in texts:
         some.append(t.as_py() or "")
@@ -190,7 +209,7 @@ def encoder(spark, ranks_path: str, pattern: str = PATTERN):
         ends = np.cumsum([0, *(len(ids) // 4 for ids in done)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(done), "<i4")))
 
-    return encode
+    return encode.asNondeterministic()  # else Spark copies the call into whatever reads the ids, and encodes twice
 
 
 def decoder(spark, ranks_path: str, pattern: str = PATTERN):
@@ -201,7 +220,8 @@ def decoder(spark, ranks_path: str, pattern: str = PATTERN):
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         coder = _coder(ranks.value, pattern)
-        return pa.array([coder.decode(x.as_py() or ()) for x in ids], pa.binary())
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([coder.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode
 
