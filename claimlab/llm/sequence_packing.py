@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 #: Pieces of a sequence, longest first, that the local search offers in exchange.
 OFFERED_PIECES = 8
+#: How many sizes of room, from the tightest on, are tried for a piece or two.
+TRIED_ROOMS = 16
 
 
 def vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -134,33 +136,39 @@ class _Bins:
         while waiting:
             a = waiting.pop()  # the emptiest
             version[a] += 1  # withdraws its own offers
-            moved = True
-            while moved and self.items[a]:
-                moved = False
-                for i in sorted(self.items[a], key=self.lengths.__getitem__, reverse=True):
-                    size, room = self.lengths[i], None
-                    while fitting := rooms >> size:
-                        room = size + (fitting & -fitting).bit_length() - 1
-                        found = offers[room]
-                        while found and found[-1][1] != version[found[-1][0]]:
-                            found.pop()
-                        if found:
-                            break
-                        rooms ^= 1 << room
-                    if not fitting:
-                        continue
-                    b, _, back = offers[room][-1]
-                    gain = size - sum(self.lengths[j] for j in back)
-                    if gain <= 0 or self.capacity - self.gap[b] + gain <= self.capacity - self.gap[a]:
-                        continue  # squared fills would not grow
-                    self.items[b] = [j for j in self.items[b] if j not in back] + [i]
-                    self.items[a] = [j for j in self.items[a] if j != i] + list(back)
-                    self.gap[b] -= gain
-                    self.gap[a] += gain
-                    version[b] += 1
-                    publish(b)
-                    moved = True
+            while self.items[a] and (found := self._improve(a, offers, rooms, version)):
+                given, b, back = found
+                gain = sum(self.lengths[i] for i in given) - sum(self.lengths[i] for i in back)
+                self.items[b] = [i for i in self.items[b] if i not in back] + [*given]
+                self.items[a] = [i for i in self.items[a] if i not in given] + [*back]
+                self.gap[b] -= gain
+                self.gap[a] += gain
+                version[b] += 1
+                publish(b)
+            if self.items[a]:
+                publish(a)
+
+    def _improve(self, a: int, offers: dict, rooms: int, version: list[int]):
+        """(pieces given, sequence, pieces taken back) that fills another sequence up, or None."""
+        own = sorted(self.items[a], key=self.lengths.__getitem__, reverse=True)[:OFFERED_PIECES]
+        for given in chain(combinations(own, 1), combinations(own, 2)):
+            size = sum(self.lengths[i] for i in given)
+            room, fitting = size, rooms >> size
+            for _ in range(TRIED_ROOMS):
+                if not fitting:
                     break
+                step = (fitting & -fitting).bit_length() - 1
+                room, fitting = room + step, fitting >> step
+                found = offers[room]
+                while found and found[-1][1] != version[found[-1][0]]:
+                    found.pop()  # that sequence has changed since
+                if found:
+                    b, _, back = found[-1]
+                    gain = size - sum(self.lengths[i] for i in back)
+                    if gain > 0 and self.gap[a] + gain > self.gap[b]:  # squared fills grow
+                        return given, b, back
+                room, fitting = room + 1, fitting >> 1
+        return None
 
 
 def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:

@@ -80,7 +80,7 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = FREQUENT_WOR
         seen: Counter[str] = Counter()
         for batch in batches:
             for t in batch.column(0):
-                seen.update(w for w in words_of(t.as_py()) if len(w) <= LONGEST_REMEMBERED and " " not in w)
+                seen.update(w for w in words_of(t.as_py()) if w and len(w) <= LONGEST_REMEMBERED and " " not in w)
         some = [(w, n) for w, n in seen.most_common(size) if n > 1]
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in some], pa.string()),
                                           pa.array([n for _, n in some], pa.int64())], ["word", "n"])
