@@ -86,7 +86,11 @@ def parse_assessment(response: str | Column = "response", status: str | Column =
     st = F.col(status) if isinstance(status, str) else status
     err = F.col(error) if isinstance(error, str) else error
     v = F.try_parse_json(resp)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows a value. Inside an array and an object, only a lone value parses.
+    listed = F.try_parse_json(F.concat(F.lit("["), resp, F.lit("]")))
+    alone = (listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+             & F.try_parse_json(F.concat(F.lit('{"r":'), resp, F.lit("}"))).isNotNull())
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
     sug = parse_suggestion(v)
     conf_kind = F.schema_of_variant(F.try_variant_get(v, "$.llm_confidence", "variant"))
     conf = F.try_variant_get(v, "$.llm_confidence", "string")

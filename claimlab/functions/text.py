@@ -16,7 +16,7 @@ WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 def words(text: str | Column = "text") -> Column:
     """Lower-cased words of a text; null for a null text, empty for a wordless one."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.lower(col), WORD_SEPARATOR), lambda w: w != "")
+    return F.transform(F.filter(F.split(col, WORD_SEPARATOR), lambda w: w != ""), F.lower)
 
 
 def token_bucket(token: Column, n_features: int) -> Column:

@@ -14,7 +14,8 @@ Near duplicates use MinHash locality-sensitive hashing on 5-word shingles:
    by adaptive execution.
 3. Each class's representative contributes its ``bands * rows`` MinHash
    values; each band's hash becomes a bucket key.
-4. Representatives sharing a bucket become candidate pairs, which are
+4. In each bucket, every representative is paired with the smallest one, so
+   that pairs grow with the members and not with their square; pairs are
    verified with their exact jaccard. With 10 bands of 5 rows a pair at
    jaccard 0.9 shares a bucket with probability 0.9998 (0.98 at 0.8).
 """
@@ -103,7 +104,10 @@ def shingle_sets(claims: DataFrame, key: str = "id", size: int = 5, bands: int =
 def near_duplicate_pairs(claims: DataFrame, key: str = "id", min_jaccard: float = 0.7,
                          bands: int = 10, rows: int = 5, size: int = 5,
                          sets: DataFrame | None = None) -> DataFrame:
-    """Pairs (id_a < id_b, jaccard) of texts whose shingle sets are at least ``min_jaccard`` alike.
+    """Links (id_a < id_b, jaccard) from a text to near copies, at least ``min_jaccard`` alike.
+
+    A near copy is linked to the smallest ids it shares a bucket with, not to
+    every other copy.
 
     ``sets`` may pass in a persisted :func:`shingle_sets` result, which the
     star and the candidate branches both read.
@@ -126,10 +130,9 @@ def near_duplicate_pairs(claims: DataFrame, key: str = "id", min_jaccard: float
                                                F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("bucket")))
     buckets = (reps.select("rep", F.explode(band_keys).alias("bk"))
                .select("rep", "bk.band", "bk.bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.rep") < F.col("b.rep")))
-             .select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb")).distinct())
+    first = buckets.groupBy("band", "bucket").agg(F.min("rep").alias("ra"))
+    cand = (buckets.join(first, ["band", "bucket"]).where(F.col("ra") != F.col("rep"))
+            .select("ra", F.col("rep").alias("rb")).distinct())
     sa = reps.select(F.col("rep").alias("ra"), F.col("set").alias("sa"))
     sb = reps.select(F.col("rep").alias("rb"), F.col("set").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))

@@ -39,8 +39,8 @@ class HashedTokenEncoder:
     def encode(self, texts) -> np.ndarray:
         out = np.zeros((len(texts), self.dim), dtype=np.float32)
         for i, text in enumerate(texts):
-            for tok in self._token.findall(str(text).lower()):
-                b = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % self.dim
+            for tok in self._token.findall(str(text)):
+                b = int(hashlib.md5(tok.lower().encode("utf-8")).hexdigest()[:8], 16) % self.dim
                 out[i, b] += 1.0
         return out
 
@@ -73,6 +73,5 @@ def embed_text(df: DataFrame, make_encoder: Callable[[], object], text: str = "t
     ship_package(df.sparkSession)
     udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
                             batch_size=batch_size)
-    present = df.where(F.col(text).isNotNull()).withColumn(out, udf(F.col(text)))
-    missing = df.where(F.col(text).isNull()).withColumn(out, F.lit(None).cast("array<float>"))
-    return present.unionByName(missing)
+    encoded = udf(F.coalesce(F.col(text), F.lit("")))
+    return df.withColumn(out, F.when(F.col(text).isNotNull(), encoded))

@@ -84,30 +84,29 @@ def class_sizes(df: DataFrame, label: str = LABEL_COL) -> dict:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
-def largest_balanced_n(df: DataFrame, label: str = LABEL_COL, cap: int = 25000,
-                       classes: Sequence[int] = (0, 1)) -> int:
-    """The largest per-class sample size that every class can supply, at most ``cap``."""
-    sizes = class_sizes(df, label)
-    return min([cap] + [int(sizes.get(c, 0)) for c in classes])
+#: Rows per class that a balanced sample takes where both classes have as many.
+MOST_PER_CLASS = 25000
 
 
 def balanced_sample(df: DataFrame, label: str = LABEL_COL, key: str = "id",
-                    n_per_class: int = 25000, seed: int = 42,
-                    classes: Sequence[int] = (0, 1), shrink_to_fit: bool = False) -> DataFrame:
+                    n_per_class: int | None = None, seed: int = 42,
+                    classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Exactly ``n_per_class`` rows of each class, without replacement.
 
+    Without a given n, it is ``MOST_PER_CLASS`` or the smallest class's size if
+    that is less. A given n is never lowered.
+
     Within each class rows are ordered by the digest of ``'<seed>:sample:<key>'``,
     then by key, and the first n are kept. Raises ValueError, before any
-    output exists, when a class has fewer than n rows, unless
-    ``shrink_to_fit`` lowers n to the smallest class. ``df`` must hold one
-    row per key. The class sizes come from the same small bucket-count table
+    output exists, when a class is empty or has fewer than n rows. ``df`` must
+    hold one row per key. The class sizes come from the same small bucket-count table
     that places the ranks, so the input is counted once.
     """
     counts = bucket_counts(df, key, seed, "sample", by=[label]).cache()
     sizes = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum(_N)).collect()}
-    if shrink_to_fit:
-        n_per_class = min([n_per_class] + [int(sizes.get(c, 0)) for c in classes])
-    short = {c: int(sizes.get(c, 0)) for c in classes if sizes.get(c, 0) < n_per_class}
+    if n_per_class is None:
+        n_per_class = max(1, min(MOST_PER_CLASS, *(int(sizes.get(c, 0)) for c in classes)))
+    short = {c: int(sizes.get(c, 0)) for c in classes if sizes.get(c, 0) < max(1, n_per_class)}
     if short:
         counts.unpersist()
         raise ValueError(f"classes with fewer than {n_per_class} rows: {short}")

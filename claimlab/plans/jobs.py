@@ -53,7 +53,7 @@ def _labelled(spark: SparkSession, d: str, split: str | None = "train") -> DataF
 
 def _ws(spark: SparkSession, d: str) -> DataFrame:
     corpus = load_corpus(spark, table_path(d, "claims"), "train")
-    return stage1.working_set(corpus, stage1.DEFAULT_N_PER_CLASS, SEED, shrink_to_fit=True)
+    return stage1.working_set(corpus, seed=SEED)
 
 
 def _vectors(spark: SparkSession, d: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _seed_log(spark: SparkSession, d: str, log_path: str) -> None:
 def build_working_set(spark: SparkSession, d: str) -> DataFrame:
     """Stage 1 whole job: write the working set and return it as written."""
     out = new_run_dir(spark, "working-set")
-    return stage1.build_working_set(spark, table_path(d, "claims"), out, seed=SEED, shrink_to_fit=True)
+    return stage1.build_working_set(spark, table_path(d, "claims"), out, seed=SEED)
 
 
 def load_corpus_split(spark: SparkSession, d: str) -> DataFrame:
@@ -105,8 +105,7 @@ def rows_of_class(spark: SparkSession, d: str, c: int = 1) -> DataFrame:
 
 def balanced_sample(spark: SparkSession, d: str) -> DataFrame:
     lab = _labelled(spark, d)
-    return sampling.balanced_sample(lab, LABEL_COL, "id", stage1.DEFAULT_N_PER_CLASS, SEED,
-                                    shrink_to_fit=True).select("id", "text", LABEL_COL)
+    return sampling.balanced_sample(lab, LABEL_COL, "id", seed=SEED).select("id", "text", LABEL_COL)
 
 
 def shuffle_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -186,7 +185,7 @@ def duplicate_text_groups(spark: SparkSession, d: str) -> DataFrame:
     return duplicates.duplicate_text_groups(_claims(spark, d))
 
 
-def near_duplicate_claims(spark: SparkSession, d: str) -> DataFrame:
+def near_duplicate_links(spark: SparkSession, d: str) -> DataFrame:
     """Near-duplicate pairs, written to the run folder; the shingle sets are built once."""
     out = new_run_dir(spark, "near-duplicates")
     sets = duplicates.shingle_sets(_claims(spark, d, spread=True).select("id", "text")) \
@@ -335,7 +334,7 @@ def train_and_log_baseline(spark: SparkSession, d: str) -> DataFrame:
     """Stage 2a: write the working set, fit, evaluate, append to a copy of the run log."""
     run = new_run_dir(spark, "stage2a")
     stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED,
-                             shrink_to_fit=True, verbose=False)
+                             verbose=False)
     _seed_log(spark, d, f"{run}/run_log")
     _, row = stage2.train_and_log_baseline(spark, f"{run}/working_set", _vectors(spark, d), f"{run}/run_log")
     return row
@@ -345,7 +344,7 @@ def export_review_queue(spark: SparkSession, d: str) -> DataFrame:
     """Stage 2b: score the written working set's pool and export the queue CSV."""
     run = new_run_dir(spark, "stage2b")
     stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED,
-                             shrink_to_fit=True, verbose=False)
+                             verbose=False)
     featured = stage2.with_features(read_working_set(spark, f"{run}/working_set"), _vectors(spark, d)).cache()
     model = stage2.fit_baseline(featured)
     return stage2.export_review_queue(spark, model, featured, f"{run}/queue_csv", QUEUE_SIZE)
@@ -354,7 +353,7 @@ def export_review_queue(spark: SparkSession, d: str) -> DataFrame:
 def train_eval_export(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stage2")
     stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED,
-                             shrink_to_fit=True, verbose=False)
+                             verbose=False)
     _seed_log(spark, d, f"{run}/run_log")
     return stage2.train_eval_export(spark, f"{run}/working_set", _vectors(spark, d), f"{run}/run_log",
                                     f"{run}/queue_csv", QUEUE_SIZE)
@@ -460,7 +459,7 @@ def judge_review_queue(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stage3")
     queue_path = f"{run}/queue_csv"
     stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED,
-                             shrink_to_fit=True, verbose=False)
+                             verbose=False)
     featured = stage2.with_features(read_working_set(spark, f"{run}/working_set"), _vectors(spark, d)).cache()
     stage2.export_review_queue(spark, stage2.fit_baseline(featured), featured, queue_path, QUEUE_SIZE)
     featured.unpersist()
@@ -470,8 +469,7 @@ def judge_review_queue(spark: SparkSession, d: str) -> DataFrame:
 def labelling_round(spark: SparkSession, d: str) -> DataFrame:
     """One full round through files: working set, baseline + log + queue, judged sheet."""
     run = new_run_dir(spark, "round")
-    stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED,
-                             shrink_to_fit=True)
+    stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED)
     _seed_log(spark, d, f"{run}/run_log")
     stage2.train_eval_export(spark, f"{run}/working_set", _vectors(spark, d), f"{run}/run_log",
                              f"{run}/queue_csv", QUEUE_SIZE)

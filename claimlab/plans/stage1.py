@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlab.functions.keys import seeded_digest
-from claimlab.functions.labels import GREEN_PREFIX, LABEL_COL, silver_label
+from claimlab.functions.labels import GREEN_PREFIX, LABEL_COL, flag_columns, silver_label
 from claimlab.operators import sampling
 from claimlab.operators.metrics import split_label_counts, value_counts
 from claimlab.sources.tables import load_corpus, unique_claims
 from claimlab.sources.working_set import read_working_set, write_working_set
 
-DEFAULT_N_PER_CLASS = 25000
+#: Chosen ids are broadcast up to this number, a few megabytes.
+MOST_BROADCAST_IDS = 200_000
 DEFAULT_SEED = 42
 
 
@@ -21,18 +22,23 @@ def labelled_corpus(corpus: DataFrame, prefix: str = GREEN_PREFIX) -> DataFrame:
     return silver_label(unique_claims(corpus), prefix)
 
 
-def working_set(corpus: DataFrame, n_per_class: int = DEFAULT_N_PER_CLASS, seed: int = DEFAULT_SEED,
-                prefix: str = GREEN_PREFIX, shrink_to_fit: bool = False) -> DataFrame:
+def working_set(corpus: DataFrame, n_per_class: int | None = None, seed: int = DEFAULT_SEED,
+                prefix: str = GREEN_PREFIX) -> DataFrame:
     """The labelled, balanced, split working set (every corpus column, plus label and split).
 
-    Raises ValueError when no flag column exists, or when a class has fewer
-    than ``n_per_class`` rows, unless ``shrink_to_fit`` lowers n to the
-    smallest class (the largest balanced sample available).
+    Without ``n_per_class`` a class gives up to 25,000 rows, as many as the
+    smaller one has. Raises ValueError when no flag column exists, or when a
+    class is empty or shorter than a given ``n_per_class``.
+
+    Rows are chosen from ids and flags alone, so texts that are not chosen are
+    never shuffled.
     """
-    labelled = labelled_corpus(corpus, prefix)
-    sample = sampling.balanced_sample(labelled, LABEL_COL, "id", n_per_class, seed,
-                                      shrink_to_fit=shrink_to_fit)
-    return sampling.assign_splits(sample, "id", seed=seed)
+    flags = corpus.select("id", *(F.col(f"`{c}`") for c in flag_columns(corpus.columns, prefix)))
+    sample = sampling.balanced_sample(labelled_corpus(flags, prefix), LABEL_COL, "id", n_per_class, seed)
+    chosen = sampling.assign_splits(sample.select("id", LABEL_COL), "id", seed=seed)
+    if 2 * (n_per_class or sampling.MOST_PER_CLASS) <= MOST_BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
+    return unique_claims(corpus.join(chosen, "id")).select(*corpus.columns, LABEL_COL, "split")
 
 
 def output_order(seed: int = DEFAULT_SEED) -> list:
@@ -51,9 +57,8 @@ def report(ws: DataFrame) -> dict:
 
 
 def build_working_set(spark: SparkSession, corpus_path: str, out_path: str,
-                      n_per_class: int = DEFAULT_N_PER_CLASS, seed: int = DEFAULT_SEED,
-                      split: str = "train", prefix: str = GREEN_PREFIX,
-                      shrink_to_fit: bool = False, verbose: bool = True) -> DataFrame:
+                      n_per_class: int | None = None, seed: int = DEFAULT_SEED,
+                      split: str = "train", prefix: str = GREEN_PREFIX, verbose: bool = True) -> DataFrame:
     """Whole stage 1: read the corpus split, write the working set, print counts.
 
     Nothing is written when labelling or sampling fails. The output is a pure
@@ -61,7 +66,7 @@ def build_working_set(spark: SparkSession, corpus_path: str, out_path: str,
     rewrites the same rows. Returns the working set as written.
     """
     corpus = load_corpus(spark, corpus_path, split)
-    ws = working_set(corpus, n_per_class, seed, prefix, shrink_to_fit)
+    ws = working_set(corpus, n_per_class, seed, prefix)
     write_working_set(ws, out_path)
     written = read_working_set(spark, out_path)
     if verbose:

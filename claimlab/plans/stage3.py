@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,12 @@ SHEET_COLUMNS = [f.name for f in REVIEW_SHEET_SCHEMA.fields]
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The call log, or None before its first call; any other failure to read it surfaces."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -39,7 +39,7 @@ TEXT_ROWS_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -50,7 +50,7 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -77,9 +77,9 @@ def write_review_csv(df: DataFrame, path: str, order_by: list | None = None,
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_review_csv(spark: SparkSession, path: str, schema: T.StructType = REVIEW_QUEUE_SCHEMA) -> DataFrame:
     """Read a reviewer CSV with a declared schema; empty fields read back as null."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

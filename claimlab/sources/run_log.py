@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlab.sources.review_csv import READ_OPTIONS, WRITE_OPTIONS
 from claimlab.sources.tables import RUN_LOG_SCHEMA
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -29,10 +30,8 @@ def log_row(spark: SparkSession, precision: float, recall: float, f1_score: floa
 
 def metrics_log_row(metrics: DataFrame, run_type: str = "baseline", at=None) -> DataFrame:
     """Stamp a one-row metrics DataFrame (precision, recall, f1_score) without collecting it."""
-    stamp = F.lit(at) if isinstance(at, str) else (
-        F.lit(at.strftime("%Y-%m-%d %H:%M:%S")) if at is not None
-        else F.date_format(F.current_timestamp(), TIME_FORMAT))
-    return metrics.select(stamp.alias("timestamp"), F.lit(run_type).alias("run_type"),
+    stamp = at if isinstance(at, str) else (at or dt.datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
+    return metrics.select(F.lit(stamp).alias("timestamp"), F.lit(run_type).alias("run_type"),
                           *[F.bround(F.col(c), 4).alias(c) for c in ("precision", "recall", "f1_score")])
 
 
@@ -43,12 +42,12 @@ def append_run_log(row: DataFrame, path: str) -> None:
     part carries its own header, which the reader skips.
     """
     (row.select([f.name for f in RUN_LOG_SCHEMA.fields]).coalesce(1)
-        .write.mode("append").option("header", "true").csv(path))
+        .write.mode("append").options(**WRITE_OPTIONS).csv(path))
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole log, typed by the declared schema."""
-    return spark.read.option("header", "true").schema(RUN_LOG_SCHEMA).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(RUN_LOG_SCHEMA).csv(path)
 
 
 def run_log_history(log: DataFrame) -> DataFrame:

@@ -85,6 +85,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def corpus_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
+    """The declared schema with the ``Y02`` flag columns that the corpus itself has.
+
+    Deliveries differ in their flag columns: those declared but absent are left
+    out, and others are added with the type they are stored in.
+    """
+    found = spark.read.format(fmt).load(path).schema
+    kept = [f for f in CLAIMS_SCHEMA if not f.name.startswith("Y02") or f.name in found.names]
+    return T.StructType(kept + [f for f in found if f.name.startswith("Y02") and f.name not in CLAIMS_SCHEMA.names])
+
+
 def load_corpus(spark: SparkSession, path: str, split: str | None = "train",
                 fmt: str = "parquet") -> DataFrame:
     """Scan one named split of the claim corpus with the declared schema.
@@ -93,7 +104,7 @@ def load_corpus(spark: SparkSession, path: str, split: str | None = "train",
     Rows delivered twice stay twice: this is a scan, not a cleanup. The
     filter reaches the Parquet reader as a pushed predicate.
     """
-    df = spark.read.format(fmt).schema(CLAIMS_SCHEMA).load(path)
+    df = spark.read.format(fmt).schema(corpus_schema(spark, path, fmt)).load(path)
     if split is not None:
         df = df.where(F.col("dataset_split") == F.lit(split))
     return df

@@ -65,6 +65,15 @@ def test_reply_cases(spark, reply, want):
         assert got == want
 
 
+def test_anything_after_the_object_is_a_fallback(spark):
+    # Made-up replies: one valid object, then the same with something behind it.
+    good = json.dumps({"llm_green_suggested": 1, "llm_confidence": "high", "llm_rationale": "a } ] b"})
+    tails = ["", " \n", " Hope this helps", good, "," + good, "}", "]", "\n```", "], [1"]
+    df = spark.createDataFrame([(i, "ok", good + t, None) for i, t in enumerate(tails)],
+                               "i int, status string, response string, error string")
+    assert [r.is_fallback for r in parse_assessments(df).orderBy("i").collect()] == [False, False] + [True] * 7
+
+
 def test_failed_call_falls_back_with_its_error(spark):
     df = spark.createDataFrame([("timeout", None, "Request timed out.")], "status string, response string, error string")
     r = parse_assessments(df).first()

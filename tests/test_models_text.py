@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlab.operators.classifier import fit_classifier
 from claimlab.operators.encoders import HashedTokenEncoder, embed_text
+from claimlab.operators import duplicates
 from claimlab.plans import jobs
 
 
@@ -88,25 +89,32 @@ def test_near_duplicates_against_all_pairs(spark, data_dir):
     claims = jobs._claims(spark, f"{data_dir}/sf0.01").select("id", "text").collect()
     sets = {r.id: frozenset(_shingles(r.text)) for r in claims if r.text is not None}
     sets = {k: v for k, v in sets.items() if v}
-    got = {(r.id_a, r.id_b): r.jaccard for r in jobs.near_duplicate_claims(spark, f"{data_dir}/sf0.01").collect()}
+    got = {(r.id_a, r.id_b): r.jaccard for r in jobs.near_duplicate_links(spark, f"{data_dir}/sf0.01").collect()}
     for (a, b), j in got.items():
         exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         assert a < b and exact >= 0.7 and j == pytest.approx(exact)
-    # Identical shingle sets are reported as a star from the class's smallest id.
-    rep = {}
-    for k in sorted(sets):
-        rep.setdefault(sets[k], k)
+    group = {k: k for k in sets}
+
+    def root(k):
+        while group[k] != k:
+            k = group[k]
+        return k
+
+    for a, b in got:
+        group[max(root(a), root(b))] = min(root(a), root(b))
     ids = sorted(sets)
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
-            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-            if j >= 0.9:
-                ra, rb = rep[sets[a]], rep[sets[b]]
-                if ra == rb:
-                    assert (ra, a) in got or a == ra
-                    assert (ra, b) in got
-                else:
-                    assert (min(ra, rb), max(ra, rb)) in got
+            if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.9:
+                assert root(a) == root(b), (a, b)
+
+
+def test_near_duplicate_links_grow_with_the_copies(spark):
+    # Made up: one template with a different last word in each copy.
+    template = " ".join(f"word{i}" for i in range(60))
+    rows = spark.range(2000).select("id", F.concat(F.lit(template + " end"), F.col("id").cast("string")).alias("text"))
+    links = duplicates.near_duplicate_pairs(rows)
+    assert 1999 <= links.count() <= 10 * 2000
 
 
 def _within_rank(values, q, got, n):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from claimlab.operators.judge import KeywordJudge
 from claimlab.plans import jobs, stage1, stage2, stage3
-from claimlab.sources.run_log import read_run_log
-from claimlab.sources.tables import read_table, table_path
+from claimlab.functions.labels import silver_label
+from claimlab.sources.run_log import append_run_log, log_row, read_run_log
+from claimlab.sources.tables import load_corpus, read_table, table_path
 
 
 def test_stage1_fails_before_writing_when_a_class_is_short(spark, data_dir):
@@ -19,6 +20,36 @@ def test_stage1_fails_before_writing_when_a_class_is_short(spark, data_dir):
     assert not os.path.exists(out)
 
 
+def test_a_short_class_leaves_earlier_output_intact(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="ws-") + "/ws"
+    path = table_path(f"{data_dir}/sf0.001", "claims")
+    stage1.build_working_set(spark, path, out, n_per_class=10, verbose=False)
+    with pytest.raises(ValueError):
+        stage1.build_working_set(spark, path, out, n_per_class=5000, verbose=False)
+    assert spark.read.parquet(out).count() == 20
+
+
+def test_flag_columns_come_from_the_corpus(spark, data_dir):
+    claims = spark.read.parquet(table_path(f"{data_dir}/sf0.001", "claims"))
+    flags = [c for c in claims.columns if c.startswith("Y02")]
+    base = tempfile.mkdtemp(prefix="flags-")
+    claims.drop(*flags).write.parquet(f"{base}/none")
+    with pytest.raises(ValueError, match="Y02"):
+        stage1.build_working_set(spark, f"{base}/none", f"{base}/ws", verbose=False)
+    claims.drop("Y02A").withColumn("Y02Z", F.lit(100)).write.parquet(f"{base}/other")
+    corpus = load_corpus(spark, f"{base}/other")
+    assert "Y02Z" in corpus.columns and "Y02A" not in corpus.columns
+    assert silver_label(corpus).where("is_green_silver = 0").count() == 0
+
+
+def test_run_log_keeps_spaces_quotes_and_earlier_rows(spark):
+    path = tempfile.mkdtemp(prefix="log-") + "/log"
+    for kind in (' edge ', 'a "b", c', 'baseline'):
+        append_run_log(log_row(spark, 0.5, 0.25, 1 / 3, kind, "2026-01-02 03:04:05"), path)
+    rows = sorted(tuple(r) for r in read_run_log(spark, path).collect())
+    assert rows == sorted(("2026-01-02 03:04:05", k, 0.5, 0.25, 0.3333) for k in (' edge ', 'a "b", c', 'baseline'))
+
+
 def test_stage1_rerun_gives_the_same_rows(spark, data_dir):
     base = tempfile.mkdtemp(prefix="ws-")
     path = table_path(f"{data_dir}/sf0.01", "claims")
