@@ -26,7 +26,7 @@ DIM = 1024
 UNDETERMINED = "und"
 #: Symbols of the letter alphabet; 0 is a word boundary, ASCII letters have a symbol each, others share the rest.
 SYMBOLS = 64
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -45,7 +45,7 @@ def _letters(dim: int, seed: int) -> np.ndarray:
 
 
 def _blocks(texts: list[str | None]):
-    """Runs of (row, text part) of about a million characters; a longer text is cut, and a cut ends a word."""
+    """Runs of (row, text part) of about half a million characters; a longer text is cut, and a cut ends a word."""
     block, size = [], 0
     for row, text in enumerate(texts):
         for i in range(0, len(text or ""), _BLOCK_CHARS):

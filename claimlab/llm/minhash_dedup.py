@@ -31,7 +31,7 @@ MIN_SIMILARITY = 0.8
 #: 20 bands of 5 places: documents at similarity 0.8 share a bucket with probability 0.9996.
 BANDS, BAND_PLACES = 20, 5
 PLACES = BANDS * BAND_PLACES
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 19
 _SKETCH = T.StructType([T.StructField("high", T.LongType()), T.StructField("low", T.LongType()),
                         T.StructField("bands", T.ArrayType(T.LongType()))])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -128,7 +128,7 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int
 
 
 def _blocks(texts: pa.Array):
-    """Lists of lower-cased texts as bytes, about a megabyte each."""
+    """Lists of lower-cased texts as bytes, about half a megabyte each."""
     some, size = [], 0
     for t in texts:
         some.append((t.as_py() or "").lower().encode())
