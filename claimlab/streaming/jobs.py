@@ -1,10 +1,11 @@
 """Structured Streaming versions of the corpus, vector and judge-log jobs.
 
-Each job reads a table's files as a stream (one file per micro-batch, in file
+Each job reads a table's files as a stream (up to 100 a micro-batch, in file
 order), keeps its state in the stream's checkpoint under the shared folder,
 and writes results with exactly-once semantics: Spark's file sink for append
 outputs, and ``foreachBatch`` writes into a folder per epoch (overwritten if
-an epoch is replayed after a failure) for running aggregates. A restarted
+an epoch is replayed after a failure) for running aggregates. An epoch holds
+only the keys that changed in it; reading takes the newest row of each. A restarted
 query resumes from its last committed offset, so no row is counted or
 written twice. Each job runs until it has caught up (``availableNow``) and
 returns the result as a batch DataFrame. Passing the same ``run_dir`` again
@@ -19,22 +20,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlab.functions.judging import parse_assessment
 from claimlab.functions.labels import LABEL_COL, silver_label_expr
 from claimlab.operators.judge_log import ASSESSMENT_FIELDS, calls_per_doc, round_rollup
-from claimlab.operators.selection import uncertainty_expr
+from claimlab.operators.selection import most_uncertain, uncertainty_expr
 from claimlab.operators.vectors import VECTOR_ROW_KEY, usable_vector, vector_problem
 from claimlab.session import local_path, new_run_dir
-from claimlab.sources.tables import SCHEMAS, table_path
+from claimlab.sources.tables import SCHEMAS, corpus_schema, table_path
 
 
-def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over table ``name`` of folder ``base`` with its declared schema."""
+def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int = 100) -> DataFrame:
+    """A stream over table ``name`` of folder ``base`` with its declared schema; claims bring their own flag columns."""
     path = table_path(base, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    schema = corpus_schema(spark, path) if name == "claims" else SCHEMAS[name]
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         # A file source watches folders: watch the parent, keep only this file.
         parent, leaf = path.rstrip("/").rsplit("/", 1)
@@ -63,18 +65,27 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _epoch_writer(out: str, transform=None):
+def _keep_changes(changes: DataFrame, run: str) -> None:
+    """Write the rows of a running aggregate that changed in each epoch."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        frame = transform(batch) if transform else batch
-        frame.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id:012d}")
-    return write
+        batch.write.mode("overwrite").parquet(f"{run}/out/epoch={epoch_id:012d}")
 
+    _run(changes.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint")
 
-def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete result written by an epoch writer."""
-    df = spark.read.parquet(out)
-    newest = df.agg(F.max("epoch").alias("epoch"))
-    return df.join(newest, "epoch").drop("epoch")
+
+def newest_rows(spark: SparkSession, run: str, keys: list[str]) -> DataFrame:
+    """The running aggregate as it stands: the last written row of each key."""
+    df = spark.read.parquet(f"{run}/out")
+    rest = [c for c in df.columns if c not in (*keys, "epoch")]
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*rest), "epoch").alias("_r")).select(*keys, "_r.*")
+
+
+def known_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct claim ids, written once so that no micro-batch scans the claims for them again."""
+    out = new_run_dir(spark, "claim-ids")
+    claims = spark.read.schema(SCHEMAS["claims"]).parquet(table_path(d, "claims"))
+    claims.select(F.col("id").alias("claim_id")).distinct().write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def all_epochs(spark: SparkSession, out: str) -> DataFrame:
@@ -90,8 +101,8 @@ def stream_silver_counts(spark: SparkSession, d: str, run_dir: str | None = None
     counts = (src.dropDuplicates(["id"])
               .select(utc_day("ingested_at").alias("day"), silver_label_expr(src.columns).alias(LABEL_COL))
               .groupBy("day", LABEL_COL).agg(F.count(F.lit(1)).alias("n")))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{run}/out")), f"{run}/checkpoint")
-    return latest_epoch(spark, f"{run}/out").select("day", LABEL_COL, "n")
+    _keep_changes(counts, run)
+    return newest_rows(spark, run, ["day", LABEL_COL])
 
 
 def stream_dedupe_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
@@ -115,18 +126,16 @@ def stream_judge_assessments(spark: SparkSession, d: str, run_dir: str | None =
     finals = _final_calls(stream_table(spark, d, "judge_calls")).select(
         "run_id", "doc_id", F.col("_last.call_id").alias("call_id"),
         *[F.col(f"_last.a.{c}").alias(c) for c in ASSESSMENT_FIELDS])
-    _run(finals.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{run}/out")),
-         f"{run}/checkpoint")
-    return latest_epoch(spark, f"{run}/out")
+    _keep_changes(finals, run)
+    return newest_rows(spark, run, ["run_id", "doc_id"])
 
 
 def stream_judge_fallback_summary(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Per-round docs, calls, retries, failed calls and fallback docs, kept current."""
     run = run_dir or new_run_dir(spark, "stream-fallbacks")
     per_doc = calls_per_doc(stream_table(spark, d, "judge_calls").dropDuplicates(["call_id"]))
-    _run(per_doc.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{run}/out", round_rollup)),
-         f"{run}/checkpoint")
-    return latest_epoch(spark, f"{run}/out").select(
+    _keep_changes(per_doc, run)
+    return round_rollup(newest_rows(spark, run, ["run_id", "doc_id"])).select(
         "run_id", "n_docs", "n_calls", "n_retries", "n_failed_calls", "n_fallback", "fallback_share")
 
 
@@ -142,8 +151,7 @@ def stream_uncertain_top_k(spark: SparkSession, d: str, model=None, k: int = 100
         model, featured = jobs._fitted(spark, d)
         featured.unpersist()
     run = run_dir or new_run_dir(spark, "stream-top-k")
-    ids = spark.read.schema(SCHEMAS["claims"]).parquet(table_path(d, "claims")) \
-               .select(F.col("id").alias("claim_id")).distinct()
+    ids = known_ids(spark, d)
     vec = (stream_table(spark, d, "claim_vectors")
            .where((F.col("encoder_version") == "v1") & usable_vector())
            .join(ids, "claim_id", "left_semi"))
@@ -151,23 +159,15 @@ def stream_uncertain_top_k(spark: SparkSession, d: str, model=None, k: int = 100
     per_claim = scored.groupBy("claim_id").agg(
         F.max_by(F.struct("p_green"), "embedded_at").alias("s"))
 
-    def top(batch: DataFrame) -> DataFrame:
-        rows = batch.select("claim_id", F.col("s.p_green").alias("p_green")) \
-                    .withColumn("u", uncertainty_expr("p_green"))
-        best = rows.orderBy(F.desc_nulls_last("u"), "claim_id").limit(k)
-        return best.withColumn("rank", F.row_number().over(
-            Window.orderBy(F.desc_nulls_last("u"), "claim_id")).cast("int"))
-
-    _run(per_claim.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{run}/out", top)),
-         f"{run}/checkpoint")
-    return latest_epoch(spark, f"{run}/out").select("rank", "claim_id", "p_green", "u")
+    _keep_changes(per_claim.select("claim_id", "s.p_green"), run)
+    rows = newest_rows(spark, run, ["claim_id"]).withColumn("u", uncertainty_expr("p_green"))
+    return most_uncertain(rows, "claim_id", k).select("rank", "claim_id", "p_green", "u")
 
 
 def stream_vector_quarantine(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Route arriving vectors: valid rows onward, bad rows (first reason) to a quarantine."""
     run = run_dir or new_run_dir(spark, "stream-quarantine")
-    ids = spark.read.schema(SCHEMAS["claims"]).parquet(table_path(d, "claims")) \
-               .select(F.col("id").alias("claim_id")).distinct().withColumn("_known", F.lit(True))
+    ids = known_ids(spark, d).withColumn("_known", F.lit(True))
     src = stream_table(spark, d, "claim_vectors").dropDuplicates(VECTOR_ROW_KEY)
     tagged = src.join(ids, "claim_id", "left").withColumn(
         "reason", vector_problem(F.coalesce(F.col("_known"), F.lit(False)))).drop("_known")

@@ -40,6 +40,10 @@ def test_assessments_update_when_a_later_attempt_arrives(spark, data_dir):
     _deliver(spark, src, folder, "judge_calls", JUDGE_CALLS_SCHEMA, F.col("attempt") > 1)
     got = stream_jobs.stream_judge_assessments(spark, folder, run_dir=run)
     want = jobs.final_assessment_per_doc(spark, src)
+    # The second delivery wrote the assessments that it changed, and no others.
+    epochs = spark.read.parquet(f"{run}/out")
+    changed = epochs.where(F.col("epoch") == epochs.agg(F.max("epoch")).first()[0])
+    assert changed.count() == want.count() - want.join(changed, ["run_id", "doc_id"], "left_anti").count() < want.count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
