@@ -1,16 +1,17 @@
 """Hashed token counts: a deterministic stand-in encoder that runs inside Spark.
 
-The counts are computed the way Spark counts words: explode tokens, hash each
-one JVM-side, and aggregate per (claim, bucket). The input is already
-partitioned by claim id (after de-duplication), and both aggregations group
-by keys that start with that id, so the token rows never shuffle; only the
-final arrays do, if a later step needs them elsewhere.
+Words are split and hashed by built-in expressions; one Arrow function then
+counts each text's buckets for a whole batch at once. No row is made per word
+and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlab.functions.text import token_bucket, words
 
@@ -23,14 +24,14 @@ def hashed_text_features(df: DataFrame, key: str = "id", text: str = "text",
 
     A null text gives a null array; an empty or blank text gives all zeros.
     """
-    tokens = df.select(key, F.col(text).isNull().alias("_null"),
-                       F.explode_outer(words(text)).alias("_tok"))
-    per_bucket = (tokens.withColumn("_b", token_bucket(F.col("_tok"), n_features))
-                  .groupBy(key, "_null", "_b").agg(F.count("_tok").alias("_c")))
-    per_doc = per_bucket.groupBy(key).agg(
-        F.max("_null").alias("_null"),
-        F.map_from_entries(F.collect_list(F.when(F.col("_b").isNotNull(),
-                                                 F.struct("_b", "_c")))).alias("_m"))
-    feats = F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0)).cast("double"))
-    return per_doc.select(key, F.when(F.col("_null"), F.lit(None)).otherwise(feats).alias(out))
+
+    def count(buckets: pa.Array) -> pa.Array:
+        n = len(buckets)
+        sizes = buckets.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        cells = np.repeat(np.arange(n), sizes) * n_features + buckets.flatten().to_numpy(zero_copy_only=False)
+        counts = np.bincount(cells, minlength=n * n_features).astype(np.float64)
+        ends = np.arange(0, n * n_features + 1, n_features, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(counts), mask=buckets.is_null())
+
+    counted = F.arrow_udf(count, T.ArrayType(T.DoubleType()))
+    return df.select(key, counted(F.transform(words(text), lambda w: token_bucket(w, n_features))).alias(out))
