@@ -61,6 +61,16 @@ class LinearModel:
                                T.StructField("value", T.DoubleType(), False)])
         return spark.createDataFrame(rows, schema)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model as Parquet at ``path``, replacing an earlier one."""
+        self.as_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """The model that :meth:`save` wrote to ``path``."""
+        values = [r["value"] for r in spark.read.parquet(path).orderBy("index").collect()]
+        return cls(tuple(values[1:]), values[0])
+
 
 def _partials(theta: np.ndarray, C: float, with_hessian: bool):
     """Per-partition log-loss, gradient and Hessian of the data term at ``theta``."""
@@ -124,6 +134,7 @@ def fit_classifier(train: DataFrame, features: str = "vector", label: str = "is_
         penalty = np.ones(d + 1)
         penalty[d] = 0.0
         loss, grad, hess = _sum_partials(data, theta, C, True)
+        converged = False
         for _ in range(max_iter):
             g = grad + penalty * theta
             H = hess + np.diag(penalty)
@@ -134,12 +145,17 @@ def fit_classifier(train: DataFrame, features: str = "vector", label: str = "is_
                 cand = theta - t * step
                 c_loss, c_grad, c_hess = _sum_partials(data, cand, C, True)
                 c_obj = c_loss + 0.5 * float(np.sum(penalty * cand * cand))
-                if c_obj <= obj + 1e-12 * max(1.0, abs(obj)) or t < 1e-6:
+                if c_obj <= obj + 1e-12 * max(1.0, abs(obj)):
                     break
+                if t < 1e-6:
+                    raise RuntimeError("the classifier did not converge: no step lowers its objective")
                 t *= 0.5
             theta, loss, grad, hess = cand, c_loss, c_grad, c_hess
             if np.max(np.abs(t * step)) <= tol * max(1.0, float(np.max(np.abs(theta)))):
+                converged = True
                 break
+        if not converged:
+            raise RuntimeError(f"the classifier did not converge in {max_iter} iterations")
         return LinearModel(tuple(float(v) for v in theta[:d]), float(theta[d]))
     finally:
         data.unpersist()

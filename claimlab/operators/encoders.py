@@ -75,3 +75,10 @@ def embed_text(df: DataFrame, make_encoder: Callable[[], object], text: str = "t
                             batch_size=batch_size)
     encoded = udf(F.coalesce(F.col(text), F.lit("")))
     return df.withColumn(out, F.when(F.col(text).isNotNull(), encoded))
+
+
+def vector_rows(claims: DataFrame, make_encoder: Callable[[], object], encoder: str, version: str = "v1") -> DataFrame:
+    """Encode (id, text) rows and shape them as rows of the stored vectors table."""
+    encoded = embed_text(claims.select(F.col("id").alias("claim_id"), "text"), make_encoder, out="vector")
+    return encoded.select("claim_id", F.lit(encoder).alias("encoder"), F.lit(version).alias("encoder_version"),
+                          F.size("vector").alias("dim"), "vector", F.current_timestamp().alias("embedded_at"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,41 +30,61 @@ CALL_SCHEMA = T.StructType([
     T.StructField("response", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("latency_ms", T.LongType()),
+    T.StructField("prompt_tokens", T.IntegerType()),
+    T.StructField("completion_tokens", T.IntegerType()),
 ])
 
 
-def _calls(make_client: Callable[[], object], key: str, text: str, temperature: float,
+class Reply(NamedTuple):
+    """What a client may return instead of the bare reply text, to have its token counts logged."""
+
+    text: str
+    prompt_tokens: int | None = None
+    completion_tokens: int | None = None
+
+
+def _calls(make_client: Callable[[], object], keep: Sequence[str], temperature: float,
            max_tokens: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = None
         for batch in batches:
             rows = []
-            for doc_id, body in zip(batch[key], batch[text]):
+            for doc_id, body in zip(batch["doc_id"], batch["text"]):
                 start = time.monotonic()
                 try:
+                    if body is None:
+                        raise ValueError("no text")
                     if client is None:
                         client = make_client()
-                    user = USER_PREFIX + "\n" + ("" if body is None else str(body))
+                    user = USER_PREFIX + "\n" + body
                     reply = client.complete(system=SYSTEM_PROMPT, user=user,
                                             schema=ASSESSMENT_JSON_SCHEMA,
                                             temperature=temperature, max_tokens=max_tokens)
-                    rows.append((doc_id, "ok", reply, None))
+                    reply = reply if isinstance(reply, Reply) else Reply(reply)
+                    result, tokens = ("ok", reply.text, None), reply[1:]
                 except Exception as exc:
-                    rows.append((doc_id, "error", None, str(exc)))
-                rows[-1] = rows[-1] + (int((time.monotonic() - start) * 1000),)
-            yield pd.DataFrame(rows, columns=[f.name for f in CALL_SCHEMA.fields])
+                    result, tokens = ("error", None, str(exc)), (None, None)
+                rows.append((doc_id, *result, int((time.monotonic() - start) * 1000), *tokens))
+            out = pd.DataFrame(rows, columns=CALL_SCHEMA.names)
+            out = out.astype({"prompt_tokens": "Int32", "completion_tokens": "Int32"})
+            for i, name in enumerate(keep):
+                out.insert(i, name, batch[name].to_numpy())
+            yield out
     return run
 
 
 def call_model(df: DataFrame, make_client: Callable[[], object], key: str = "doc_id",
                text: str = "text", temperature: float = 0.0, max_tokens: int = 256,
-               partitions: int | None = None) -> DataFrame:
-    """Raw call results (doc_id, status, response, error, latency_ms), one per input row."""
+               partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw call results as in ``CALL_SCHEMA``, one per input row, after the columns named in ``keep``.
+
+    A null text is not sent; its call fails with 'no text'.
+    """
     ship_package(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    src = df.select(F.col(key).cast("bigint").alias(key), text).repartition(n, key)
-    out = src.mapInPandas(_calls(make_client, key, text, temperature, max_tokens), CALL_SCHEMA)
-    return out.withColumnRenamed(key, "doc_id") if key != "doc_id" else out
+    src = df.select(*keep, F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).repartition(n, "doc_id")
+    schema = T.StructType([src.schema[c] for c in keep] + CALL_SCHEMA.fields)
+    return src.mapInPandas(_calls(make_client, keep, temperature, max_tokens), schema)
 
 
 def llm_judge(df: DataFrame, make_client: Callable[[], object], key: str = "doc_id",
@@ -98,6 +119,30 @@ class KeywordJudge:
                            "llm_rationale": why})
 
 
+class PhraseJudge:
+    """Offline stand-in whose every reply follows from a plain rule, for checking calls, validation and fallbacks.
+
+    It suggests 1 if it finds any of its phrases and names them, with more
+    confidence the more it finds. Above two it answers 'certain', which the
+    reply schema forbids, and it refuses texts over 20,000 characters. Its
+    token counts are the lengths of the text and the rationale.
+    """
+
+    PHRASES = ("solar", "battery", "hydrogen", "heat pump", "fuel cell")
+    LONGEST_TEXT = 20_000
+
+    def complete(self, system: str, user: str, schema: dict, temperature: float, max_tokens: int) -> Reply:
+        text = user[len(USER_PREFIX) + 1:]
+        if len(text) > self.LONGEST_TEXT:
+            raise ValueError("text too long")
+        lowered = text.encode("utf-8").lower()
+        found = [p for p in self.PHRASES if p.encode() in lowered]
+        confidence = ("low", "medium", "high", "certain")[min(len(found), 3)]
+        rationale = ", ".join(found) or "none"
+        return Reply(json.dumps({"llm_green_suggested": int(bool(found)), "llm_confidence": confidence,
+                                 "llm_rationale": rationale}), len(text), len(rationale))
+
+
 class OpenAICompatibleClient:
     """Adapter for an OpenAI-compatible chat endpoint, with a timeout per call.
 
@@ -107,7 +152,7 @@ class OpenAICompatibleClient:
     def __init__(self, base_url: str, model: str, api_key: str = "EMPTY", timeout: float = 60.0):
         self.base_url, self.model, self.api_key, self.timeout = base_url.rstrip("/"), model, api_key, timeout
 
-    def complete(self, system: str, user: str, schema: dict, temperature: float, max_tokens: int) -> str:
+    def complete(self, system: str, user: str, schema: dict, temperature: float, max_tokens: int) -> Reply:
         import urllib.request
 
         body = {"model": self.model, "temperature": temperature, "max_tokens": max_tokens,
@@ -119,4 +164,5 @@ class OpenAICompatibleClient:
                                               "Authorization": f"Bearer {self.api_key}"})
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
             payload = json.loads(resp.read().decode("utf-8"))
-        return payload["choices"][0]["message"]["content"]
+        usage = payload.get("usage") or {}
+        return Reply(payload["choices"][0]["message"]["content"], usage.get("prompt_tokens"), usage.get("completion_tokens"))

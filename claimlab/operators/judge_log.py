@@ -127,14 +127,13 @@ def round_review_sheet(calls: DataFrame, claims: DataFrame) -> DataFrame:
                     F.lit("").alias("human_notes")))
 
 
-def pending_docs(queue: DataFrame, calls: DataFrame, run_id: str, key: str = "doc_id") -> DataFrame:
-    """Queued docs with no logged call in round ``run_id``, whatever the status.
+def pending_calls(queued: DataFrame, calls: DataFrame) -> DataFrame:
+    """The distinct (run_id, doc_id) of ``queued`` with no logged call in their round, whatever its status.
 
     A failed call already yields a fallback, so it counts as done; resuming
-    with exactly these docs judges none twice.
+    with exactly these pairs judges none twice.
     """
-    done = calls.where(F.col("run_id") == run_id).select(F.col("doc_id").alias(key))
-    return queue.select(key).distinct().join(done, key, "left_anti")
+    return queued.select("run_id", "doc_id").distinct().join(calls, ["run_id", "doc_id"], "left_anti")
 
 
 def claims_not_yet_judged(claims: DataFrame, calls: DataFrame) -> DataFrame:

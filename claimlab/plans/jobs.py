@@ -1,10 +1,11 @@
 """Ready-to-run jobs over a folder of the workload's tables.
 
 Each function takes a SparkSession and the folder holding ``claims.parquet``,
-``claim_vectors.parquet``, ``judge_calls.parquet`` and ``eval_runs.parquet``,
-and returns a DataFrame. Jobs that write files (working sets, logs, CSV
+``claim_vectors.parquet``, ``judge_calls.parquet``, ``review_items.parquet``
+and ``eval_runs.parquet``, and returns a DataFrame. Jobs that write files (working sets, logs, CSV
 hand-offs, quarantines) write into a fresh folder under the session's shared
-checkpoint folder, so runs never overwrite each other.
+checkpoint folder, so runs never overwrite each other. Those that take a
+``run_dir`` continue in that folder instead: logs grow, other files are replaced.
 
 The registered stage-1 jobs draw the largest balanced sample the corpus
 allows, up to the default 25,000 rows per class: the library's default
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 
 from claimlab.functions.labels import LABEL_COL, silver_label_expr
 from claimlab.operators import corpus_checks, duplicates, judge_log, sampling, selection
-from claimlab.operators.classifier import fit_classifier
+from claimlab.operators.classifier import LinearModel, fit_classifier
 from claimlab.operators.encoders import HashedTokenEncoder, embed_text
-from claimlab.operators.judge import KeywordJudge, llm_judge
+from claimlab.operators.human_labels import best_known_labels, round_outcomes, settled_labels, unreadable_labels
+from claimlab.operators.judge import KeywordJudge, PhraseJudge, llm_judge
 from claimlab.operators.metrics import binary_metrics, confusion_counts as confusion, split_label_counts as slc, value_counts
 from claimlab.operators.text_features import hashed_text_features as hashed_features
 from claimlab.operators.vectors import (latest_claim_vector as latest_vectors, usable_vector,
                                         validate_claim_vectors as validate_vectors)
-from claimlab.plans import stage1, stage2, stage3
-from claimlab.session import new_run_dir
+from claimlab.plans import retraining, stage1, stage2, stage3
+from claimlab.session import new_run_dir, path_exists
 from claimlab.sources.review_csv import TEXT_ROWS_SCHEMA, read_review_csv, write_review_csv
 from claimlab.sources.run_log import (append_run_log as append_log, best_run_by_type as best_runs,
                                       metrics_log_row, read_run_log, run_log_history as log_history)
@@ -56,6 +58,10 @@ def _ws(spark: SparkSession, d: str) -> DataFrame:
     return stage1.working_set(corpus, seed=SEED)
 
 
+def _written_ws(spark: SparkSession, d: str, run: str) -> DataFrame:
+    return stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED, verbose=False)
+
+
 def _vectors(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "claim_vectors")
 
@@ -64,6 +70,10 @@ def _calls(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "judge_calls")
 
 
+def _items(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "review_items")
+
+
 def _featured(spark: SparkSession, d: str) -> DataFrame:
     return stage2.with_features(_ws(spark, d), _vectors(spark, d))
 
@@ -74,8 +84,9 @@ def _fitted(spark: SparkSession, d: str):
 
 
 def _seed_log(spark: SparkSession, d: str, log_path: str) -> None:
-    """Start a run log at ``log_path`` holding the existing evaluation log's rows."""
-    append_log(read_table(spark, d, "eval_runs"), log_path)
+    """Start a run log at ``log_path``, unless there is one, holding the existing evaluation log's rows."""
+    if not path_exists(spark, log_path):
+        append_log(read_table(spark, d, "eval_runs"), log_path)
 
 
 # ---------------------------------------------------------------- stage 1
@@ -245,11 +256,20 @@ def embed_claims(spark: SparkSession, d: str) -> DataFrame:
     return embed_text(ws, lambda: HashedTokenEncoder(), "text", "embedding", batch_size=32)
 
 
+def embed_claims_hashed(spark: SparkSession, d: str) -> DataFrame:
+    """Every training claim through the same path, as exact token counts."""
+    claims = _claims(spark, d, spread=True).select("id", "text")
+    encoded = embed_text(claims, HashedTokenEncoder, "text", "features", batch_size=32)
+    return encoded.select("id", F.col("features").cast("array<double>").alias("features"))
+
+
 # ---------------------------------------------------------------- baseline
 
-def fit_baseline_classifier(spark: SparkSession, d: str) -> DataFrame:
+def fit_baseline_classifier(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Fit the baseline and keep it in the run folder, for ``score_full_corpus`` to read."""
     model, featured = _fitted(spark, d)
     featured.unpersist()
+    model.save(spark, f"{run_dir or new_run_dir(spark, 'baseline')}/model")
     return model.as_frame(spark)
 
 
@@ -302,9 +322,13 @@ def uncertainty_histogram(spark: SparkSession, d: str) -> DataFrame:
     return selection.uncertainty_histogram(stage2.scored(model, featured))
 
 
-def score_full_corpus(spark: SparkSession, d: str) -> DataFrame:
-    """Every corpus claim with a valid v1 vector, scored with the working-set baseline."""
-    model, featured = _fitted(spark, d)
+def score_full_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Every corpus claim with a valid v1 vector, scored with the model kept in ``run_dir``, else a new baseline."""
+    if run_dir:
+        model = LinearModel.load(spark, f"{run_dir}/model")
+    else:
+        model, featured = _fitted(spark, d)
+        featured.unpersist()
     v = _vectors(spark, d).where(F.col("encoder_version") == "v1")
     x = latest_vectors(v, _claims(spark, d, None)).select(F.col("claim_id").alias("id"), F.col("vector").alias("x"))
     return x.select("id", model.probability("x").alias("p_green")) \
@@ -350,13 +374,23 @@ def export_review_queue(spark: SparkSession, d: str) -> DataFrame:
     return stage2.export_review_queue(spark, model, featured, f"{run}/queue_csv", QUEUE_SIZE)
 
 
-def train_eval_export(spark: SparkSession, d: str) -> DataFrame:
-    run = new_run_dir(spark, "stage2")
+def train_eval_export(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Whole stage 2 through files; another run in the same folder adds a log row and replaces the rest."""
+    run = run_dir or new_run_dir(spark, "stage2")
     stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED,
                              verbose=False)
     _seed_log(spark, d, f"{run}/run_log")
     return stage2.train_eval_export(spark, f"{run}/working_set", _vectors(spark, d), f"{run}/run_log",
-                                    f"{run}/queue_csv", QUEUE_SIZE)
+                                    f"{run}/queue_csv", QUEUE_SIZE, model_path=f"{run}/model")
+
+
+def train_from_text(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Whole stage 2 from the working set's texts alone, encoded as hashed token counts."""
+    run = run_dir or new_run_dir(spark, "stage2-text")
+    stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED, verbose=False)
+    _seed_log(spark, d, f"{run}/run_log")
+    return stage2.train_from_text(spark, f"{run}/working_set", f"{run}/claim_vectors", HashedTokenEncoder,
+                                  "hashed-tokens", f"{run}/run_log", f"{run}/queue_csv", QUEUE_SIZE)
 
 
 def append_run_log(spark: SparkSession, d: str) -> DataFrame:
@@ -436,12 +470,25 @@ def claims_not_yet_judged(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resume_judge_after_stop(spark: SparkSession, d: str) -> DataFrame:
-    """Queued docs still to judge in the latest logged round (the queue is the review queue)."""
-    model, featured = _fitted(spark, d)
-    queue = stage2.queue_rows(model, featured, QUEUE_SIZE)
-    calls = _calls(spark, d)
-    last_round = calls.agg(F.max("run_id")).first()[0]
-    return judge_log.pending_docs(queue, calls, last_round or "")
+    """Queued claims of every round that have no call in it yet."""
+    return judge_log.pending_calls(_items(spark, d), _calls(spark, d))
+
+
+def finish_stopped_rounds(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Judge those claims with the rule-based stand-in, and return the calls logged for them."""
+    run = run_dir or new_run_dir(spark, "finished-rounds")
+    added = stage3.finish_stopped_rounds(spark, _items(spark, d), _claims(spark, d, None), _calls(spark, d),
+                                         f"{run}/call_log", PhraseJudge, "phrases")
+    return added.select("run_id", "doc_id", "attempt", "status", "error", "prompt_tokens", "completion_tokens")
+
+
+def judge_claims_keyword(spark: SparkSession, d: str) -> DataFrame:
+    """Every training claim judged once by the rule-based stand-in; prints how many fell back."""
+    out = new_run_dir(spark, "judge-calls")
+    llm_judge(_claims(spark, d), PhraseJudge, key="id").write.parquet(out)
+    judged = spark.read.parquet(out)
+    print(f"judged {judged.count()} rows; {judged.where('is_fallback').count()} fell back")
+    return judged.select("doc_id", *judge_log.ASSESSMENT_FIELDS)
 
 
 def judge_claims(spark: SparkSession, d: str) -> DataFrame:
@@ -466,12 +513,50 @@ def judge_review_queue(spark: SparkSession, d: str) -> DataFrame:
     return stage3.judge_review_queue(spark, queue_path, f"{run}/sheet_csv", f"{run}/call_log", KeywordJudge)
 
 
-def labelling_round(spark: SparkSession, d: str) -> DataFrame:
-    """One full round through files: working set, baseline + log + queue, judged sheet."""
-    run = new_run_dir(spark, "round")
+def labelling_round(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """One full round through files: working set, baseline + log + queue, judged sheet.
+
+    A rerun in the same folder gives the same files and judges no claim again.
+    """
+    run = run_dir or new_run_dir(spark, "round")
     stage1.build_working_set(spark, table_path(d, "claims"), f"{run}/working_set", seed=SEED)
     _seed_log(spark, d, f"{run}/run_log")
     stage2.train_eval_export(spark, f"{run}/working_set", _vectors(spark, d), f"{run}/run_log",
                              f"{run}/queue_csv", QUEUE_SIZE)
     return stage3.judge_review_queue(spark, f"{run}/queue_csv", f"{run}/sheet_csv", f"{run}/call_log",
                                      KeywordJudge)
+
+
+# ---------------------------------------------------------------- human labels
+
+def collect_human_labels(spark: SparkSession, d: str) -> DataFrame:
+    """One label per reviewed claim; entries that cannot be read are written apart for the reviewer."""
+    items = _items(spark, d)
+    write_review_csv(unreadable_labels(items), f"{new_run_dir(spark, 'human-labels')}/unreadable_csv", single_file=False)
+    return settled_labels(items)
+
+
+def publish_labelled_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Write the whole corpus with the best label known for each claim."""
+    out = f"{run_dir or new_run_dir(spark, 'labelled-corpus')}/corpus"
+    best_known_labels(_claims(spark, d, None), _items(spark, d)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def round_outcome_report(spark: SparkSession, d: str) -> DataFrame:
+    return round_outcomes(_items(spark, d), _calls(spark, d))
+
+
+def retrain_with_human_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Evaluation of the baseline without and with the reviewers' labels."""
+    ws = _written_ws(spark, d, new_run_dir(spark, "retraining"))
+    return retraining.compare_with_human_labels(ws, _claims(spark, d, None), _vectors(spark, d), _items(spark, d))
+
+
+def next_labelling_round(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Refit with the reviewers' labels, log it, and write the next queue of claims nobody was asked about."""
+    run = run_dir or new_run_dir(spark, "next-round")
+    _seed_log(spark, d, f"{run}/run_log")
+    return retraining.next_labelling_round(spark, _written_ws(spark, d, run), _claims(spark, d, None),
+                                           _vectors(spark, d), _items(spark, d), f"{run}/run_log", f"{run}/queue_csv",
+                                           QUEUE_SIZE)

@@ -1,7 +1,7 @@
 """Reference SQL for the jobs whose results are fully determined.
 
 Each constant is a DuckDB query over views named after the tables (claims,
-claim_vectors, judge_calls, eval_runs) that states what the job of the same
+claim_vectors, judge_calls, review_items, eval_runs) that states what the job of the same
 name returns, written independently of the Spark code. The test suite runs
 both and compares them.
 """
@@ -255,6 +255,64 @@ STREAM_SILVER_COUNTS_SQL = f"""
 SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, {_SILVER} AS is_green_silver, count(*) AS n
 FROM ({_ALL}) GROUP BY 1, 2"""
 
+RESUME_JUDGE_AFTER_STOP_SQL = """
+SELECT DISTINCT run_id, doc_id FROM review_items
+EXCEPT SELECT run_id, doc_id FROM judge_calls"""
+
+# Review items with the label that the reviewer's entry stands for.
+_ITEMS = """
+SELECT DISTINCT ON (run_id, doc_id) *,
+       CASE WHEN trim(human_label_is_green, ' ') IN ('1', '1.0') THEN 1
+            WHEN trim(human_label_is_green, ' ') IN ('0', '0.0') THEN 0 END AS g FROM review_items"""
+
+COLLECT_HUMAN_LABELS_SQL = f"""
+SELECT doc_id, g AS is_green_human, run_id, count(*) OVER d AS n_labels, min(g) OVER d <> max(g) OVER d AS is_disputed
+FROM ({_ITEMS}) WHERE g IS NOT NULL WINDOW d AS (PARTITION BY doc_id)
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY reviewed_at DESC NULLS LAST, run_id DESC) = 1"""
+
+PUBLISH_LABELLED_CORPUS_SQL = f"""
+WITH h AS ({COLLECT_HUMAN_LABELS_SQL})
+SELECT c.id, c.text, coalesce(h.is_green_human, {_SILVER}) AS is_green,
+       CASE WHEN h.doc_id IS NULL THEN 'silver' ELSE 'human' END AS label_source
+FROM ({_ALL}) c LEFT JOIN h ON h.doc_id = c.id"""
+
+ROUND_OUTCOME_REPORT_SQL = f"""
+WITH f AS ({FINAL_ASSESSMENT_PER_DOC_SQL}),
+j AS (SELECT i.run_id, i.g, f.doc_id IS NOT NULL AS judged, coalesce(i.g IS NOT NULL AND NOT f.is_fallback, false) AS both_known,
+             f.llm_green_suggested AS s
+      FROM ({_ITEMS}) i LEFT JOIN f ON f.run_id = i.run_id AND f.doc_id = i.doc_id)
+SELECT run_id, count(*) AS n_queued, count(*) FILTER (WHERE judged) AS n_judged, count(g) AS n_reviewed,
+       count(*) FILTER (WHERE both_known) AS n_compared, count(*) FILTER (WHERE both_known AND s <> g) AS n_overruled,
+       CASE WHEN count(*) FILTER (WHERE both_known) > 0
+            THEN count(*) FILTER (WHERE both_known AND s <> g) / count(*) FILTER (WHERE both_known) END AS overruled_share
+FROM j GROUP BY run_id"""
+
+# What the rule-based stand-in judge finds in a text, and why it fails on one.
+_FOUND = """list_filter(['solar', 'battery', 'hydrogen', 'heat pump', 'fuel cell'],
+       lambda p: contains(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), p))"""
+_FAILURE = "CASE WHEN text IS NULL THEN 'no text' WHEN length(text) > 20000 THEN 'text too long' END"
+
+JUDGE_CLAIMS_KEYWORD_SQL = f"""
+WITH f AS (SELECT id, {_FOUND} AS found, {_FAILURE} AS failure FROM ({_TRAIN})),
+r AS (SELECT *, CASE WHEN failure IS NOT NULL THEN failure
+                     WHEN len(found) > 2 THEN 'reply does not match the assessment schema' END AS problem FROM f)
+SELECT id AS doc_id, CASE WHEN problem IS NULL THEN CAST(len(found) > 0 AS INTEGER) END AS llm_green_suggested,
+       CASE WHEN problem IS NOT NULL OR len(found) = 0 THEN 'low' WHEN len(found) = 1 THEN 'medium' ELSE 'high' END
+       AS llm_confidence,
+       CASE WHEN problem IS NOT NULL THEN 'Error generating response: ' || problem
+            WHEN len(found) = 0 THEN 'none' ELSE array_to_string(found, ', ') END AS llm_rationale,
+       problem IS NOT NULL AS is_fallback
+FROM r"""
+
+FINISH_STOPPED_ROUNDS_SQL = f"""
+WITH p AS (SELECT q.run_id, q.doc_id, c.text FROM ({RESUME_JUDGE_AFTER_STOP_SQL}) q LEFT JOIN ({_ALL}) c ON c.id = q.doc_id),
+r AS (SELECT *, {_FOUND} AS found, {_FAILURE} AS failure FROM p)
+SELECT run_id, doc_id, 1 AS attempt, CASE WHEN failure IS NULL THEN 'ok' ELSE 'error' END AS status, failure AS error,
+       CASE WHEN failure IS NULL THEN length(text) END AS prompt_tokens,
+       CASE WHEN failure IS NULL THEN CASE WHEN len(found) = 0 THEN 4 ELSE length(array_to_string(found, ', ')) END END
+       AS completion_tokens
+FROM r"""
+
 #: Job name -> reference SQL, for the jobs whose output is fully determined.
 REFERENCE_SQL = {
     "silver_label": SILVER_LABEL_SQL,
@@ -293,6 +351,13 @@ REFERENCE_SQL = {
     "judge_token_usage": JUDGE_TOKEN_USAGE_SQL,
     "judge_prompts": JUDGE_PROMPTS_SQL,
     "claims_not_yet_judged": CLAIMS_NOT_YET_JUDGED_SQL,
+    "resume_judge_after_stop": RESUME_JUDGE_AFTER_STOP_SQL,
+    "finish_stopped_rounds": FINISH_STOPPED_ROUNDS_SQL,
+    "judge_claims_keyword": JUDGE_CLAIMS_KEYWORD_SQL,
+    "embed_claims_hashed": HASHED_TEXT_FEATURES_SQL,
+    "collect_human_labels": COLLECT_HUMAN_LABELS_SQL,
+    "publish_labelled_corpus": PUBLISH_LABELLED_CORPUS_SQL,
+    "round_outcome_report": ROUND_OUTCOME_REPORT_SQL,
     "run_log_history": RUN_LOG_HISTORY_SQL,
     "best_run_by_type": BEST_RUN_BY_TYPE_SQL,
     "stream_silver_counts": STREAM_SILVER_COUNTS_SQL,

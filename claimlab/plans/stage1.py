@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,12 @@ def labelled_corpus(corpus: DataFrame, prefix: str = GREEN_PREFIX) -> DataFrame:
     return silver_label(unique_claims(corpus), prefix)
 
 
+def label_deliveries(deliveries: Sequence[DataFrame], prefix: str = GREEN_PREFIX) -> DataFrame:
+    """One labelled corpus from deliveries whose flag columns differ; a column that one lacks is null in its rows."""
+    corpus = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), deliveries)
+    return labelled_corpus(corpus, prefix)
+
+
 def working_set(corpus: DataFrame, n_per_class: int | None = None, seed: int = DEFAULT_SEED,
                 prefix: str = GREEN_PREFIX) -> DataFrame:
     """The labelled, balanced, split working set (every corpus column, plus label and split).

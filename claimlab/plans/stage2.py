@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlab.functions.labels import LABEL_COL
 from claimlab.operators.classifier import LinearModel, fit_classifier
+from claimlab.operators.encoders import vector_rows
 from claimlab.operators.metrics import binary_metrics
 from claimlab.operators.selection import most_uncertain, review_queue, uncertainty_expr
 from claimlab.operators.vectors import latest_claim_vector
-from claimlab.sources.review_csv import REVIEW_QUEUE_SCHEMA, read_review_csv, write_review_csv
+from claimlab.sources.review_csv import write_review_csv
 from claimlab.sources.run_log import append_run_log, metrics_log_row
 from claimlab.sources.working_set import read_working_set
 
@@ -58,29 +61,53 @@ def train_and_log_baseline(spark: SparkSession, ws_path: str, vectors: DataFrame
     """
     featured = featured if featured is not None else with_features(read_working_set(spark, ws_path), vectors)
     model = fit_baseline(featured, C)
+    return model, log_evaluation(spark, model, featured, log_path, run_type, at)
+
+
+def log_evaluation(spark: SparkSession, model: LinearModel, featured: DataFrame, log_path: str,
+                   run_type: str = "baseline", at=None) -> DataFrame:
+    """Measure ``model`` on the 'eval_silver' rows and append one rounded row to the run log; returns that row."""
     m = eval_metrics(model, featured).first()
     print(f"Precision: {m['precision']:.4f}\nRecall:    {m['recall']:.4f}\nF1 Score:  {m['f1_score']:.4f}")
     row = metrics_log_row(spark.createDataFrame([m.asDict()], "precision double, recall double, f1_score double"),
                           run_type, at)
     stamped = spark.createDataFrame([row.first()], row.schema)
     append_run_log(stamped, log_path)
-    return model, stamped
+    return stamped
 
 
 def export_review_queue(spark: SparkSession, model: LinearModel, featured: DataFrame, queue_path: str,
                         k: int = QUEUE_SIZE) -> DataFrame:
-    """Stage 2b: score the pool, write the k most uncertain rows as one CSV, read it back."""
+    """Stage 2b: score the pool, write the k most uncertain rows as one CSV, and return them.
+
+    The k rows are a reviewer's workload and small; they are fixed before they are written.
+    """
     q = queue_rows(model, featured, k)
+    q = spark.createDataFrame(q.collect(), q.schema)
     write_review_csv(q, queue_path, order_by=[F.desc_nulls_last("u"), F.asc("doc_id")])
-    return read_review_csv(spark, queue_path, REVIEW_QUEUE_SCHEMA)
+    return q
 
 
 def train_eval_export(spark: SparkSession, ws_path: str, vectors: DataFrame, log_path: str,
-                      queue_path: str, k: int = QUEUE_SIZE, at=None) -> DataFrame:
-    """Whole stage 2 with one fitted model; the features are joined once and cached."""
+                      queue_path: str, k: int = QUEUE_SIZE, at=None, model_path: str | None = None) -> DataFrame:
+    """Whole stage 2 with one fitted model; the features are joined once and cached.
+
+    With ``model_path`` the model is kept there, replacing an earlier one.
+    """
     featured = with_features(read_working_set(spark, ws_path), vectors).cache()
     try:
         model, _ = train_and_log_baseline(spark, ws_path, vectors, log_path, at=at, featured=featured)
+        if model_path:
+            model.save(spark, model_path)
         return export_review_queue(spark, model, featured, queue_path, k)
     finally:
         featured.unpersist()
+
+
+def train_from_text(spark: SparkSession, ws_path: str, vectors_path: str, make_encoder: Callable[[], object],
+                    encoder: str, log_path: str, queue_path: str, k: int = QUEUE_SIZE, at=None) -> DataFrame:
+    """Whole stage 2 without stored vectors: encode the working set's texts once, keep the vectors, and train on them."""
+    texts = read_working_set(spark, ws_path).select("id", "text").where(F.col("text").isNotNull())
+    vector_rows(texts, make_encoder, encoder).write.mode("append").parquet(vectors_path)
+    vectors = spark.read.parquet(vectors_path).where(F.col("encoder") == encoder)
+    return train_eval_export(spark, ws_path, vectors, log_path, queue_path, k, at)

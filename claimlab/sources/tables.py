@@ -59,6 +59,15 @@ JUDGE_CALLS_SCHEMA = T.StructType([
     T.StructField("completion_tokens", T.IntegerType()),
 ])
 
+REVIEW_ITEMS_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("queued_at", T.TimestampType()),
+    T.StructField("human_label_is_green", T.StringType()),
+    T.StructField("human_notes", T.StringType()),
+    T.StructField("reviewed_at", T.TimestampType()),
+])
+
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("run_type", T.StringType()),
@@ -71,6 +80,7 @@ SCHEMAS = {
     "claims": CLAIMS_SCHEMA,
     "claim_vectors": CLAIM_VECTORS_SCHEMA,
     "judge_calls": JUDGE_CALLS_SCHEMA,
+    "review_items": REVIEW_ITEMS_SCHEMA,
     "eval_runs": RUN_LOG_SCHEMA,
 }
 

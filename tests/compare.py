@@ -28,7 +28,7 @@ def rows_of(records) -> list:
     return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
 
 
-def duckdb_rows(folder: str, sql: str, tables=("claims", "claim_vectors", "judge_calls", "eval_runs")) -> list:
+def duckdb_rows(folder: str, sql: str, tables=("claims", "claim_vectors", "judge_calls", "review_items", "eval_runs")) -> list:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimlab.operators.judge import KeywordJudge
 from claimlab.plans import jobs, stage1, stage2, stage3
 from claimlab.functions.labels import silver_label
+from claimlab.sources.review_csv import read_review_csv
 from claimlab.sources.run_log import append_run_log, log_row, read_run_log
 from claimlab.sources.tables import load_corpus, read_table, table_path
 
@@ -71,7 +72,9 @@ def test_stages_two_and_three(spark, data_dir):
     assert len(read_run_log(spark, f"{run}/log").collect()) == 44
     assert 0 < len(q) <= 100 and len({r.doc_id for r in q}) == len(q)
     assert [r.u for r in q] == sorted((r.u for r in q), reverse=True)
-    assert all(r.human_label_is_green is None and r.human_notes is None for r in q)
+    assert all(r.human_label_is_green == r.human_notes == "" for r in q)
+    written = read_review_csv(spark, f"{run}/queue").collect()
+    assert len(written) == len(q) and all(r.human_label_is_green is None for r in written)
     sheet = stage3.judge_review_queue(spark, f"{run}/queue", f"{run}/sheet", f"{run}/calls", KeywordJudge)
     s = sheet.collect()
     assert sheet.columns == stage3.SHEET_COLUMNS
