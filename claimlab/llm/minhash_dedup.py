@@ -9,10 +9,11 @@ weighted Jaccard similarity. A document of many shingles needs little more
 than the first point of each, instead of one hash per shingle and place.
 
 Documents with equal bags collapse into one class. Classes that agree on a
-whole band of places meet in a bucket, where each is compared with one leader
-and never with every other member. The leader is the member that meets most
-others over all buckets, as an original meets more of its edited copies than
-these meet each other. Pairs that prove similar link up to groups.
+whole band of places meet in a bucket, where each is compared with two leaders
+and never with every other member. The first leader is the member that meets
+most others over all buckets, as an original meets more of its edited copies
+than these meet each other; the second is chosen likewise among those unlike
+the first. Pairs that prove similar link up to groups.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MIN_SIMILARITY = 0.8
 #: 20 bands of 5 places: documents at similarity 0.8 share a bucket with probability 0.9996.
 BANDS, BAND_PLACES = 20, 5
 PLACES = BANDS * BAND_PLACES
+#: Members of a bucket that all others in it are compared with.
+LEADERS = 2
 _BLOCK_BYTES = 1 << 19
 _SKETCH = T.StructType([T.StructField("high", T.LongType()), T.StructField("low", T.LongType()),
                         T.StructField("bands", T.ArrayType(T.LongType()))])
@@ -193,15 +196,27 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([weighted_jaccard(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """(a, b): each class and the leader of every bucket it is in, from rows (id, bands); at most one per band and class."""
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """(bucket, id, met) from rows (id, bands): members of the buckets with company, and how many they meet over all."""
     members = sketches.select("id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = members.join(sizes, "bucket").checkpoint()
-    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
-    leaders = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("leader"))
-    return (shared.join(leaders, "bucket").select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
-            .where(F.col("a") != F.col("b")).distinct())
+    return shared.select("bucket", "id").join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id").checkpoint()
+
+
+def pairs_with_leaders(shared: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(bucket, a, b): each member a of a bucket and its leader b, the one of the bucket's candidates that meets most."""
+    leaders = candidates.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("leader"))
+    return (shared.join(leaders, "bucket").select("bucket", F.col("id").alias("a"), F.col("leader.id").alias("b"))
+            .where(F.col("a") != F.col("b")))
+
+
+def similar_pairs(pairs: DataFrame, bags: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs (a, b) whose bags are similar enough."""
+    return (pairs.select("a", "b").distinct()
+            .join(bags.select(F.col("id").alias("a"), F.col("bag").alias("x")), "a")
+            .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("y")), "b")
+            .where(similarity("x", "y") >= min_similarity).select("a", "b").checkpoint())
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key: str = "doc_id",
@@ -217,12 +232,15 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     sketched = texts.select("id", sketch("text").alias("s")).where("s is not null").select("id", "s.*").checkpoint()
     classes = sketched.groupBy("high", "low").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))
-    pairs = candidate_pairs(classes.select(F.col("first").alias("id"), "bands")).checkpoint()
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    bags = texts.join(needed, "id", "left_semi").select("id", bag("text").alias("bag")).checkpoint()
-    links = (pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("x")), "a")
-             .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("y")), "b")
-             .where(similarity("x", "y") >= min_similarity).select("a", "b"))
+    shared = shared_buckets(classes.select(F.col("first").alias("id"), "bands"))
+    bags = texts.join(shared, "id", "left_semi").select("id", bag("text").alias("bag")).checkpoint()
+    pairs = pairs_with_leaders(shared, shared)
+    links = similar_pairs(pairs, bags, min_similarity)
+    for _ in range(LEADERS - 1):
+        # Members unlike the last leader give their bucket another one.
+        apart = pairs.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("id"))
+        pairs = pairs_with_leaders(shared, shared.join(apart, ["bucket", "id"], "left_semi"))
+        links = links.union(similar_pairs(pairs, bags, min_similarity))
     copies = (sketched.join(classes.select("high", "low", "first"), ["high", "low"])
               .where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b")))
     groups = connected_components(links.union(copies))
