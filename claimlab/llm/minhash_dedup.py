@@ -9,18 +9,23 @@ weighted Jaccard similarity. A document of many shingles needs little more
 than the first point of each, instead of one hash per shingle and place.
 
 Documents with equal bags collapse into one class. Classes that agree on a
-whole band of places meet in a bucket, where each is compared with two leaders
-and never with every other member. The first leader is the member that meets
-most others over all buckets, as an original meets more of its edited copies
-than these meet each other; the second is chosen likewise among those unlike
-the first. Pairs that prove similar link up to groups.
+whole band of places meet in a bucket, where each is compared with two leaders.
+The first leader is the member that meets most others over all buckets, as an
+original meets more of its edited copies than these meet each other; the second
+is chosen likewise among those unlike the first. Pairs that prove similar link
+up to groups.
+
+What is left are pairs of a bucket in different groups. One minus the weighted
+Jaccard similarity is a metric, so two members whose similarities to a leader
+differ by more than the threshold's distance cannot be similar. Of the others,
+those whose signatures agree well enough are compared, which joins the last groups.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +37,13 @@ MIN_SIMILARITY = 0.8
 #: 20 bands of 5 places: documents at similarity 0.8 share a bucket with probability 0.9996.
 BANDS, BAND_PLACES = 20, 5
 PLACES = BANDS * BAND_PLACES
-#: Members of a bucket that all others in it are compared with.
-LEADERS = 2
+#: Members of a bucket are joined by their similarity to its leader in steps of this width.
+STEP = 0.05
+#: Signature places kept with 4 bits each, 16 to a number, to tell most unlike pairs without their bags.
+TAGGED = 96
 _BLOCK_BYTES = 1 << 19
 _SKETCH = T.StructType([T.StructField("high", T.LongType()), T.StructField("low", T.LongType()),
-                        T.StructField("bands", T.ArrayType(T.LongType()))])
+                        T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("tags", T.ArrayType(T.LongType()))])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 
@@ -145,8 +152,8 @@ def _blocks(texts: pa.Array):
 
 @F.arrow_udf(_SKETCH)
 def sketch(texts: pa.Array) -> pa.Array:
-    """128-bit digest of a text's bag of shingles and a hash per signature band; null without words."""
-    high, low, bands, empty = [], [], [], []
+    """128-bit digest of a text's bag of shingles, a hash per signature band and 4 bits per place; null without words."""
+    high, low, bands, tags, empty = [], [], [], [], []
     for some in _blocks(texts):
         owner, shingle, count = shingle_bags(some)
         found = signatures(owner, shingle, count, len(some))
@@ -160,12 +167,15 @@ def sketch(texts: pa.Array) -> pa.Array:
         for j in range(BAND_PLACES):
             key = _mix(key * _ODD + lines[:, :, j])
         bands.append(key.view(np.int64))
+        bits = (_mix(found.view(np.uint64)[:, :TAGGED]) & np.uint64(15)).reshape(len(some), -1, 16)
+        tags.append((bits << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2).view(np.int64))
         empty.append(np.isinf(found[:, 0]))
     n = sum(map(len, high))
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32)),
-                                     pa.array(np.concatenate([np.zeros((0, BANDS), np.int64), *bands]).ravel()))
+    lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * k),
+                                      pa.array(np.concatenate([np.zeros((0, k), np.int64), *x]).ravel()))
+             for x, k in ((bands, BANDS), (tags, TAGGED // 16))]
     whole = [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (high, low)]
-    return pa.StructArray.from_arrays([*whole, lists], ["high", "low", "bands"],
+    return pa.StructArray.from_arrays([*whole, *lists], ["high", "low", "bands", "tags"],
                                       mask=pa.array(np.concatenate([np.zeros(0, bool), *empty])))
 
 
@@ -204,19 +214,55 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return shared.select("bucket", "id").join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id").checkpoint()
 
 
-def pairs_with_leaders(shared: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(bucket, a, b): each member a of a bucket and its leader b, the one of the bucket's candidates that meets most."""
-    leaders = candidates.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("leader"))
-    return (shared.join(leaders, "bucket").select("bucket", F.col("id").alias("a"), F.col("leader.id").alias("b"))
-            .where(F.col("a") != F.col("b")))
-
-
-def similar_pairs(pairs: DataFrame, bags: DataFrame, min_similarity: float) -> DataFrame:
-    """The distinct pairs (a, b) whose bags are similar enough."""
+def compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """(a, b, near): the distinct pairs (a, b) and their similarity."""
     return (pairs.select("a", "b").distinct()
             .join(bags.select(F.col("id").alias("a"), F.col("bag").alias("x")), "a")
             .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("y")), "b")
-            .where(similarity("x", "y") >= min_similarity).select("a", "b").checkpoint())
+            .select("a", "b", similarity("x", "y").alias("near")).checkpoint())
+
+
+def compared_with_leader(shared: DataFrame, candidates: DataFrame, bags: DataFrame) -> DataFrame:
+    """(bucket, a, b, near): each member a of a bucket, its leader b and their similarity.
+
+    The leader is the one of the bucket's candidates that meets most others.
+    """
+    leaders = candidates.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("leader"))
+    pairs = shared.join(leaders, "bucket").select("bucket", F.col("id").alias("a"), F.col("leader.id").alias("b"))
+    return (pairs.join(compared(pairs.where("a != b"), bags), ["a", "b"], "left")
+            .select("bucket", "a", "b", F.coalesce("near", F.lit(1.0)).alias("near")).checkpoint())
+
+
+def signatures_agree(x: Column, y: Column, min_similarity: float) -> Column:
+    """Whether two lists of tags differ no more than those of similar texts do, by five standard errors."""
+    differing = F.lit(0)
+    for i in range(TAGGED // 16):
+        bits = x[i].bitwiseXOR(y[i])
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    share = (1 - min_similarity) * 15 / 16
+    return differing <= TAGGED * share + 5 * (TAGGED * share * (1 - share)) ** 0.5
+
+
+def open_pairs(members: DataFrame, groups: DataFrame, tags: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b): members of a bucket in different groups that may be similar for all that leader and signatures tell.
+
+    One of them is always outside the leader's group, so the members of that
+    group, however many, never meet each other here.
+    """
+    reach = 1 - min_similarity + 1e-9
+    members = (members.join(groups.select(F.col("node").alias("a"), F.col("component").alias("own")), "a", "left")
+               .join(groups.select(F.col("node").alias("b"), F.col("component").alias("home")), "b", "left")
+               .join(tags.select(F.col("id").alias("a"), "tags"), "a")
+               .select("bucket", "a", "near", "tags", F.coalesce("own", "a").alias("own"), F.coalesce("home", "b").alias("home"))
+               .checkpoint())
+    steps = F.sequence(F.floor((F.col("near") - reach) / STEP), F.floor((F.col("near") + reach) / STEP))
+    x = members.where("own != home").withColumn("step", F.explode(steps)).alias("x")
+    y = members.withColumn("step", F.floor(F.col("near") / STEP)).alias("y")
+    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.step") == F.col("y.step"))
+                   & (F.col("x.own") != F.col("y.own")) & signatures_agree(F.col("x.tags"), F.col("y.tags"), min_similarity))
+            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key: str = "doc_id",
@@ -231,19 +277,21 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key
     prepare(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     sketched = texts.select("id", sketch("text").alias("s")).where("s is not null").select("id", "s.*").checkpoint()
-    classes = sketched.groupBy("high", "low").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))
+    classes = sketched.groupBy("high", "low").agg(F.min("id").alias("first"), F.min("bands").alias("bands"),
+                                              F.min("tags").alias("tags"))
     shared = shared_buckets(classes.select(F.col("first").alias("id"), "bands"))
     bags = texts.join(shared, "id", "left_semi").select("id", bag("text").alias("bag")).checkpoint()
-    pairs = pairs_with_leaders(shared, shared)
-    links = similar_pairs(pairs, bags, min_similarity)
-    for _ in range(LEADERS - 1):
-        # Members unlike the last leader give their bucket another one.
-        apart = pairs.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("id"))
-        pairs = pairs_with_leaders(shared, shared.join(apart, ["bucket", "id"], "left_semi"))
-        links = links.union(similar_pairs(pairs, bags, min_similarity))
+    similar = F.col("near") >= min_similarity
+    first = compared_with_leader(shared, shared, bags)
+    unlike = first.where(~similar).select("bucket", F.col("a").alias("id"))
+    second = compared_with_leader(shared, shared.join(unlike, ["bucket", "id"], "left_semi"), bags)
+    groups = connected_components(first.union(second).where(similar).select("a", "b"))
+    mixed = first.join(second.select("bucket").distinct(), "bucket", "left_semi")
+    tags = classes.select(F.col("first").alias("id"), "tags")
+    late = compared(open_pairs(mixed, groups, tags, min_similarity), bags).where(similar).select("a", "b")
     copies = (sketched.join(classes.select("high", "low", "first"), ["high", "low"])
               .where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b")))
-    groups = connected_components(links.union(copies))
+    groups = connected_components(groups.toDF("a", "b").union(late).union(copies))
     component = F.coalesce("component", key)
     return (docs.select(F.col(key)).join(groups, F.col(key) == F.col("node"), "left")
             .select(key, component.alias("component_id"), (F.col(key) == component).alias("kept")))
