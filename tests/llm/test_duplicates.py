@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -81,6 +82,20 @@ def test_near_copies_group_and_others_stay_alone(spark):
     assert minhash_dedup.keep_first_of_group(table).count() == len(set(want.values()))
 
 
+def test_groups_equal_those_of_all_pairs(spark):
+    # Made-up documents that share a long passage and differ in their endings: alike, but few of them alike enough.
+    rng = random.Random(4)
+    blocks = [[f"b{k}w{i}" for i in range(10)] for k in range(12)]
+    passage = [f"p{i}" for i in range(150)]
+    texts = [passage + sum((blocks[k] for k in sorted(rng.sample(range(12), 5))), []) for _ in range(60)]
+    bags = [Counter(zip(*(t[j:] for j in range(5)))) for t in texts]
+    links = [(i, j) for j in range(60) for i in range(j) if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total()]
+    want = roots(range(60), links)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(table).collect()}
+    assert 2 < len(set(want.values())) < 40 and got == want
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert minhash_dedup.near_duplicates(docs).count() == 0
