@@ -14,10 +14,17 @@ Near duplicates use MinHash locality-sensitive hashing on 5-word shingles:
    by adaptive execution.
 3. Each class's representative contributes its ``bands * rows`` MinHash
    values; each band's hash becomes a bucket key.
-4. In each bucket, every representative is paired with the smallest one, so
-   that pairs grow with the members and not with their square; pairs are
-   verified with their exact jaccard. With 10 bands of 5 rows a pair at
-   jaccard 0.9 shares a bucket with probability 0.9998 (0.98 at 0.8).
+4. In each bucket, every representative is compared with two leaders, so that
+   pairs grow with the members and not with their square: the smallest id, and
+   among those unlike it the one that meets most others over all buckets.
+   Pairs whose exact jaccard suffices are links, which join up to groups.
+5. Members of a bucket that are still in different groups are compared with
+   each other, unless their sizes or their similarities to the first leader
+   rule a near copy out (one minus the jaccard is a metric). Groups found to
+   belong together get one link, between their most similar members.
+
+With 10 bands of 5 rows a pair at jaccard 0.9 shares a bucket with probability
+0.9998 (0.98 at 0.8).
 """
 
 from __future__ import annotations
@@ -28,7 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlab.functions.text import words
-from claimlab.session import ship_package
+from claimlab.operators.components import connected_components
+from claimlab.session import shared_dir, ship_package
 
 
 def _hash_family(k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,47 +109,96 @@ def shingle_sets(claims: DataFrame, key: str = "id", size: int = 5, bands: int =
     return sets.where(F.size("set") > 0)
 
 
+def _compared(pairs: DataFrame, reps: DataFrame) -> DataFrame:
+    """(id_a, id_b, jaccard): the distinct pairs and the exact jaccard of their shingle sets."""
+    sa = reps.select(F.col("rep").alias("id_a"), F.col("set").alias("sa"))
+    sb = reps.select(F.col("rep").alias("id_b"), F.col("set").alias("sb"))
+    inter = F.size(F.array_intersect("sa", "sb"))
+    union = F.size("sa") + F.size("sb") - inter
+    return (pairs.select("id_a", "id_b").distinct().join(sa, "id_a").join(sb, "id_b")
+            .select("id_a", "id_b", (inter.cast("double") / union).alias("jaccard")).checkpoint())
+
+
+def _compared_with_leader(members: DataFrame, leaders: DataFrame, reps: DataFrame) -> DataFrame:
+    """(bucket, rep, n, leader, id_a, id_b, jaccard): each member of the leaders' buckets against its leader."""
+    met = (members.join(leaders, "bucket")
+           .select("bucket", "rep", "n", "leader", F.least("rep", "leader").alias("id_a"),
+                   F.greatest("rep", "leader").alias("id_b")))
+    return (met.join(_compared(met.where("id_a != id_b"), reps), ["id_a", "id_b"], "left")
+            .withColumn("jaccard", F.coalesce("jaccard", F.lit(1.0))).checkpoint())
+
+
+def _open_pairs(first: DataFrame, groups: DataFrame, min_jaccard: float) -> DataFrame:
+    """(id_a, id_b): members of a bucket in different groups that sizes and first leader allow to be near copies.
+
+    One of them is always outside the leader's group, so the members of that
+    group, however many, never meet each other here.
+    """
+    members = (first.join(groups.select(F.col("node").alias("rep"), F.col("component").alias("own")), "rep", "left")
+               .join(groups.select(F.col("node").alias("leader"), F.col("component").alias("home")), "leader", "left")
+               .select("bucket", "rep", "n", "jaccard", F.coalesce("own", "rep").alias("own"),
+                       F.coalesce("home", "leader").alias("home")).checkpoint())
+    x, y = members.where("own != home").alias("x"), members.alias("y")
+    possible = ((F.abs(F.col("x.jaccard") - F.col("y.jaccard")) <= 1 - min_jaccard + 1e-9)
+                & (F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * (min_jaccard - 1e-9)))
+    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.own") != F.col("y.own")) & possible)
+            .select(F.least("x.rep", "y.rep").alias("id_a"), F.greatest("x.rep", "y.rep").alias("id_b")))
+
+
+def _one_link_per_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The most similar of the links between the same two groups."""
+    for side in ("a", "b"):
+        links = (links.join(groups.select(F.col("node").alias(f"id_{side}"), F.col("component").alias(f"_{side}")),
+                            f"id_{side}", "left")
+                 .withColumn(f"_{side}", F.coalesce(f"_{side}", f"id_{side}")))
+    return (links.groupBy(F.least("_a", "_b"), F.greatest("_a", "_b"))
+            .agg(F.max(F.struct("jaccard", "id_a", "id_b")).alias("best"))
+            .select("best.id_a", "best.id_b", "best.jaccard"))
+
+
 def near_duplicate_pairs(claims: DataFrame, key: str = "id", min_jaccard: float = 0.7,
                          bands: int = 10, rows: int = 5, size: int = 5,
                          sets: DataFrame | None = None) -> DataFrame:
     """Links (id_a < id_b, jaccard) from a text to near copies, at least ``min_jaccard`` alike.
 
-    A near copy is linked to the smallest ids it shares a bucket with, not to
-    every other copy.
+    A near copy is linked to leaders of the buckets it is in, not to every
+    other copy; near copies that share a bucket are always connected by links.
 
     ``sets`` may pass in a persisted :func:`shingle_sets` result, which the
-    star and the candidate branches both read.
+    star and the candidate branches both read. Intermediate results are
+    written to the shared checkpoint folder.
     """
     if sets is None:
         sets = shingle_sets(claims, key, size, bands, rows)
+    shared_dir(sets.sparkSession)
     sets = sets.withColumn("_sk", F.xxhash64("set"))
     # One class per shingle set; min() combines map-side, so a text copied by a
     # third of the corpus is still one small partial aggregate per task.
     classes = sets.groupBy("_sk").agg(F.min(key).alias("rep"), F.first("set").alias("set"),
-                                      F.first("sig").alias("sig"))
+                                      F.first("sig").alias("sig")).checkpoint()
     star = (sets.select("_sk", F.col(key).alias("member"))
             .join(classes.select("_sk", "rep"), "_sk")
             .where(F.col("member") != F.col("rep"))
             .select(F.col("rep").alias("id_a"), F.col("member").alias("id_b"),
                     F.lit(1.0).alias("jaccard")))
-    reps = classes.select("rep", "set", "sig")
+    reps = classes.select("rep", "set")
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                            lambda b: F.struct(b.alias("band"),
-                                               F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("bucket")))
-    buckets = (reps.select("rep", F.explode(band_keys).alias("bk"))
-               .select("rep", "bk.band", "bk.bucket"))
-    first = buckets.groupBy("band", "bucket").agg(F.min("rep").alias("ra"))
-    cand = (buckets.join(first, ["band", "bucket"]).where(F.col("ra") != F.col("rep"))
-            .select("ra", F.col("rep").alias("rb")).distinct())
-    sa = reps.select(F.col("rep").alias("ra"), F.col("set").alias("sa"))
-    sb = reps.select(F.col("rep").alias("rb"), F.col("set").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size("sa") + F.size("sb") - inter
-    verified = (cand.join(sa, "ra").join(sb, "rb")
-                .select(F.col("ra").alias("id_a"), F.col("rb").alias("id_b"),
-                        (inter.cast("double") / union).alias("jaccard"))
-                .where(F.col("jaccard") >= min_jaccard))
-    return star.unionByName(verified)
+                            lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))
+    buckets = classes.select("rep", F.size("set").alias("n"), F.explode(band_keys).alias("bucket"))
+    company = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"), F.min("rep").alias("leader")).where("met > 1")
+    members = buckets.join(company, "bucket").checkpoint()
+    near = F.col("jaccard") >= min_jaccard
+    first = _compared_with_leader(members.drop("leader"), company.select("bucket", "leader"), reps)
+    most_met = (first.where(~near).select("bucket", "rep")
+                .join(members.groupBy("rep").agg(F.sum("met").alias("met")), "rep")
+                .groupBy("bucket").agg(F.max(F.struct("met", "rep")).alias("_l")).select("bucket", F.col("_l.rep").alias("leader")))
+    second = _compared_with_leader(members.drop("leader"), most_met, reps)
+    links = (first.unionByName(second).where(near & (F.col("id_a") != F.col("id_b")))
+             .select("id_a", "id_b", "jaccard").distinct())
+    groups = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    mixed = first.join(second.select("bucket").distinct(), "bucket", "left_semi")
+    late = _compared(_open_pairs(mixed, groups, min_jaccard), reps).where(near)
+    return star.unionByName(links).unionByName(_one_link_per_groups(late, groups))
 
 
 def split_text_leakage(ws: DataFrame, train_split: str = "train_silver",

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 import numpy as np
@@ -117,6 +118,21 @@ def test_near_duplicate_links_grow_with_the_copies(spark):
     assert 1999 <= links.count() <= 10 * 2000
 
 
+def test_near_copies_are_linked_within_a_family_of_less_similar_texts(spark):
+    # Made up: 40 texts with smaller ids differ from each template in 8 words (similarity below 0.7), one in its last word.
+    rng = random.Random(6)
+    templates = [[f"t{k}w{i}" for i in range(150)] for k in range(10)]
+    texts = []
+    for n in range(400):
+        changed = set(rng.sample(range(4, 146), 8))
+        texts.append([f"n{n}w{i}" if i in changed else w for i, w in enumerate(templates[n % 10])])
+    for t in templates:
+        texts += [t, [*t[:-1], "end"]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id bigint, text string").repartition(4)
+    links = {(r.id_a, r.id_b) for r in duplicates.near_duplicate_pairs(rows).collect()}
+    assert links == {(i, i + 1) for i in range(400, 420, 2)}
+
+
 def _within_rank(values, q, got, n):
     s = sorted(values)
     target = math.ceil(q * n)
