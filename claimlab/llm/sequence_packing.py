@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain, combinations
+from heapq import heappop, heappush
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,6 @@ from claimlab.llm.runtime import prepare
 SEQUENCE_TOKENS = 2048
 #: Pieces packed together; a group leaves at most a few sequences with a gap.
 GROUP_PIECES = 50_000
-#: Pieces of a sequence, longest first, that the local search offers in exchange.
-OFFERED_PIECES = 8
-#: How many sizes of room, from the tightest on, are tried for a piece or two.
-TRIED_ROOMS = 16
 
 
 def vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -87,6 +84,10 @@ class _Bins:
         self.lengths, self.capacity = lengths, capacity
         self.items: list[list[int]] = []
         self.gap: list[int] = []
+        #: By room: (length given back, minus the sequence, its version, pieces given back), least given back first.
+        self.offers: dict[int, list[tuple[int, int, int, tuple[int, ...]]]] = {}
+        self.rooms = 0  # bit r: some offer takes a piece of r tokens without a gap
+        self.version: list[int] = []
 
     def best_fit(self) -> None:
         """Put every piece, longest first, where it leaves the smallest gap."""
@@ -109,65 +110,63 @@ class _Bins:
             by_gap[gap - size].append(b)
             gaps |= 1 << gap - size
 
-    def _offers(self, b: int):
-        """(room, pieces given back): what sequence ``b`` can take if it returns none, one or two pieces."""
-        yield self.gap[b], ()
-        some = sorted(self.items[b], key=self.lengths.__getitem__, reverse=True)[:OFFERED_PIECES]
-        for k in (1, 2):
-            for back in combinations(some, k):
-                yield self.gap[b] + sum(self.lengths[i] for i in back), back
+    def _choices(self, b: int) -> dict[int, tuple[int, ...]]:
+        """One or two pieces of sequence ``b`` for each total length that they can have."""
+        of_length: dict[int, list[int]] = {}
+        for i in self.items[b]:
+            of_length.setdefault(self.lengths[i], []).append(i)
+        some = [i for same in of_length.values() for i in same[:2]]
+        pairs = {self.lengths[i] + self.lengths[j]: (i, j) for i, j in combinations(some, 2)}
+        return pairs | {size: (same[0],) for size, same in of_length.items()}
 
     def exchange(self) -> None:
         """Empty the emptiest sequences into the others' gaps as long as squared fills grow."""
         waiting = sorted((b for b, g in enumerate(self.gap) if g), key=self.gap.__getitem__)
-        offers: dict[int, list[tuple[int, int, tuple[int, ...]]]] = {}
-        version = [0] * len(self.gap)
-        rooms = 0  # bit r: some offer takes a piece of r tokens without a gap
-
-        def publish(b: int) -> None:
-            nonlocal rooms
-            for room, back in self._offers(b) if self.gap[b] else ():
-                if room <= self.capacity:
-                    offers.setdefault(room, []).append((b, version[b], back))
-                    rooms |= 1 << room
-
+        self.version = [0] * len(self.gap)
         for b in waiting:
-            publish(b)
+            self._publish(b)
         while waiting:
             a = waiting.pop()  # the emptiest
-            version[a] += 1  # withdraws its own offers
-            while self.items[a] and (found := self._improve(a, offers, rooms, version)):
+            self.version[a] += 1  # withdraws its own offers
+            while self.items[a] and (found := self._improve(a)):
                 given, b, back = found
                 gain = sum(self.lengths[i] for i in given) - sum(self.lengths[i] for i in back)
                 self.items[b] = [i for i in self.items[b] if i not in back] + [*given]
                 self.items[a] = [i for i in self.items[a] if i not in given] + [*back]
                 self.gap[b] -= gain
                 self.gap[a] += gain
-                version[b] += 1
-                publish(b)
+                self.version[b] += 1
+                self._publish(b)
             if self.items[a]:
-                publish(a)
-
-    def _improve(self, a: int, offers: dict, rooms: int, version: list[int]):
-        """(pieces given, sequence, pieces taken back) that fills another sequence up, or None."""
-        own = sorted(self.items[a], key=self.lengths.__getitem__, reverse=True)[:OFFERED_PIECES]
-        for given in chain(combinations(own, 1), combinations(own, 2)):
-            size = sum(self.lengths[i] for i in given)
-            room, fitting = size, rooms >> size
-            for _ in range(TRIED_ROOMS):
-                if not fitting:
-                    break
-                step = (fitting & -fitting).bit_length() - 1
-                room, fitting = room + step, fitting >> step
-                found = offers[room]
-                while found and found[-1][1] != version[found[-1][0]]:
-                    found.pop()  # that sequence has changed since
-                if found:
-                    b, _, back = found[-1]
-                    gain = size - sum(self.lengths[i] for i in back)
-                    if gain > 0 and self.gap[a] + gain > self.gap[b]:  # squared fills grow
-                        return given, b, back
-                room, fitting = room + 1, fitting >> 1
+                self._publish(a)
+
+    def _publish(self, b: int) -> None:
+        """Offer the room that sequence ``b`` has if it gives back none, one or two pieces."""
+        if self.gap[b]:
+            for size, back in ({0: ()} | self._choices(b)).items():
+                room = self.gap[b] + size
+                heappush(self.offers.setdefault(room, []), (size, -b, self.version[b], back))
+                self.rooms |= 1 << room
+
+    def _improve(self, a: int):
+        """(pieces given, sequence, pieces taken back) that fills another sequence up, or None if nothing does.
+
+        Squared fills grow if the gap left over is smaller than the one that
+        ``a`` has now, and if less comes back than is given. So only rooms up to
+        that size matter, and in each the offer that gives back least.
+        """
+        for size, given in sorted(self._choices(a).items(), reverse=True):
+            fitting = self.rooms >> size & (1 << self.gap[a]) - 1
+            while fitting:
+                room = size + (fitting & -fitting).bit_length() - 1
+                fitting &= fitting - 1
+                found = self.offers[room]
+                while found and found[0][2] != self.version[-found[0][1]]:
+                    heappop(found)  # that sequence has changed since
+                if not found:
+                    self.rooms ^= 1 << room
+                elif found[0][0] < size:
+                    return given, -found[0][1], found[0][3]
         return None
 
 

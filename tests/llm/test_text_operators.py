@@ -81,6 +81,13 @@ def test_exchanging_pieces_empties_sequences():
     assert max(sum(sizes[i] for i in b) for b in bins) <= 10 and len(bins) == 60
 
 
+def test_every_exchange_is_tried_before_a_sequence_stays():
+    sizes = [1174, 416, 709, 786, 1115, 434, 1364, 1028, 647, 1288, 554, 600, 873, 524, 897, 761, 1133, 673, 542, 437]
+    bins = sequence_packing.pack(sizes, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(len(sizes)))
+    assert max(sum(sizes[i] for i in b) for b in bins) <= 2048 and len(bins) == -(-sum(sizes) // 2048)
+
+
 def test_quality_counts_follow_their_definitions(docs):
     space = r"[^\x20\x09-\x0D]+"
     for i, row in by_id(compression_quality.quality_report(docs)).items():
