@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlab.llm import (byte_bpe, compression_quality, language_id, license_scan, minhash_dedup, sequence_packing,
-                          token_counts, url_rules, vector_dedup)
+from claimlab.llm import (byte_bpe, compression_quality, decontamination, language_id, lexical_search, license_scan,
+                          minhash_dedup, sequence_packing, token_alignment, token_counts, url_rules, vector_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,24 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and compression figures per document, and whether it is kept."""
     return compression_quality.quality_report(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each test item's words best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    return token_alignment.alignment_report(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                            _tokenizer("piece_bpe_32k.model"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat passages of the test items, and how many of their words these cover."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.with_passages(docs, _table(spark, folder, "benchmark"))
+    hit = decontamination.n_covered(F.col("passages.spans"))
+    return found.select("doc_id", "passages.n_words", hit.alias("n_hit"), F.size("passages.items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("passages.items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"), "passages.longest", "passages.longest_item", "passages.longest_at")
