@@ -4,7 +4,8 @@ Ordinary prose compresses into a narrow band that depends on its length.
 Boilerplate that repeats itself compresses far better, and encoded or random
 bytes hardly at all. A text is kept if its whole-text ratio (compressed bytes
 / bytes) lies in the band for its length and at most a given share of its
-fixed-size chunks lies outside the band for a chunk.
+bytes stands in fixed-size chunks outside the band for theirs. The last chunk
+may be shorter, so every byte of every text is judged.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ BANDS = (
     (262144, 0.25, 0.70),
 )
 CHUNK_BYTES = 4096
-MAX_BAD_CHUNKS = 0.5
+MAX_BAD_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\x0b\x0c\r"
 
 VERDICT = ("struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint,"
-           " n_repeat_words: bigint, ratio: double, bad_chunks: double, base_failed: boolean, kept: boolean>")
-_FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "bad_chunks",
+           " n_repeat_words: bigint, ratio: double, bad_share: double, base_failed: boolean, kept: boolean>")
+_FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "bad_share",
            "base_failed", "kept")
 
 
@@ -88,16 +89,17 @@ def _judge(text: str | None, packer, bands, chunk: int, max_bad: float, min_word
     repeat = repeated_words(words)
     failed = n < min_words or repeat > max_repeat * n
     ratio = len(packer.compress(data)) / size if size else 0.0
-    whole = range(0, size - chunk + 1, chunk) if size >= 2 * chunk else ()
     view = memoryview(data)
-    bad = sum(not in_band(len(packer.compress(view[i:i + chunk])) / chunk, chunk, bands) for i in whole)
-    share = bad / len(whole) if whole else 0.0
-    kept = not failed and in_band(ratio, size, bands) and share <= max_bad
+    parts = [view[i:i + chunk] for i in range(0, size, chunk)] if size > chunk else []
+    odd = sum(len(p) for p in parts if not in_band(len(packer.compress(p)) / len(p), len(p), bands))
+    inside = in_band(ratio, size, bands)
+    share = odd / size if parts else float(not inside)
+    kept = not failed and inside and share <= max_bad
     return (n, len(text) - sum(map(text.count, _SPACES)), sum(map(text.count, SYMBOLS)), duplicate_lines(text),
             repeat, ratio, share, failed, kept)
 
 
-def quality_verdict(text: Column, bands=BANDS, chunk_bytes: int = CHUNK_BYTES, max_bad_chunks: float = MAX_BAD_CHUNKS,
+def quality_verdict(text: Column, bands=BANDS, chunk_bytes: int = CHUNK_BYTES, max_bad_share: float = MAX_BAD_SHARE,
                     min_words: int = 50, max_repeat: float = 0.5, level: int = 3) -> Column:
     """Struct column with word statistics, compression figures and the verdict ``kept``.
 
@@ -108,7 +110,7 @@ def quality_verdict(text: Column, bands=BANDS, chunk_bytes: int = CHUNK_BYTES, m
     @F.arrow_udf(VERDICT)
     def verdict(texts: pa.Array) -> pa.Array:
         packer = zstandard.ZstdCompressor(level=level)
-        rows = [_judge(t.as_py(), packer, bands, chunk_bytes, max_bad_chunks, min_words, max_repeat) for t in texts]
+        rows = [_judge(t.as_py(), packer, bands, chunk_bytes, max_bad_share, min_words, max_repeat) for t in texts]
         kinds = [pa.int64()] * 5 + [pa.float64()] * 2 + [pa.bool_()] * 2
         columns = zip(*rows) if rows else [()] * len(kinds)
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], _FIELDS)

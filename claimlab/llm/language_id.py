@@ -11,6 +11,7 @@ subtracted first, which widens the gaps between them.
 
 from __future__ import annotations
 
+import sys
 from functools import lru_cache
 
 import numpy as np
@@ -27,13 +28,14 @@ UNDETERMINED = "und"
 #: Symbols of the letter alphabet; 0 is a word boundary, ASCII letters have a symbol each, others share the rest.
 SYMBOLS = 64
 _BLOCK_CHARS = 1 << 19
+_GRAMS = 1 << 12
 
 
 @lru_cache(maxsize=1)
 def _symbol_of() -> np.ndarray:
-    """Symbol per code point of the basic plane, after lower-casing."""
-    table = np.zeros(1 << 16, np.uint8)
-    for c in range(1 << 16):
+    """Symbol per code point, after lower-casing."""
+    table = np.zeros(sys.maxunicode + 1, np.uint8)
+    for c in range(len(table)):
         if chr(c).isalpha():
             table[c] = c - 96 if 97 <= c <= 122 else 27 + c * 2654435761 % (1 << 32) % (SYMBOLS - 27)
     return table
@@ -67,7 +69,7 @@ def profiles(texts: list[str | None], dim: int = DIM, seed: int = 7) -> np.ndarr
     for block in _blocks(texts):
         parts = [f" {part.lower()} " for _, part in block]
         codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
-        symbols = np.where(codes < 1 << 16, table[codes & 0xFFFF], 0).astype(np.int32)
+        symbols = table[codes].astype(np.int32)
         place = np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts])
         keep = np.ones(len(symbols), bool)  # a run of non-letters becomes one boundary
         keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0) | (place[1:] != place[:-1])
@@ -79,11 +81,16 @@ def profiles(texts: list[str | None], dim: int = DIM, seed: int = 7) -> np.ndarr
             continue
         seen = np.zeros(SYMBOLS ** 3, np.int32)
         seen[grams] = 1
-        distinct = np.flatnonzero(seen)
-        seen[distinct] = np.arange(len(distinct))
-        counts = np.bincount(place.astype(np.int64) * len(distinct) + seen[grams], minlength=len(parts) * len(distinct))
-        bound = first[distinct // SYMBOLS ** 2] * second[distinct // SYMBOLS % SYMBOLS] * third[distinct % SYMBOLS]
-        bundle = counts.reshape(len(parts), -1).astype(np.float32) @ bound.astype(np.float32)
+        found = np.flatnonzero(seen)
+        seen[found] = np.arange(len(found))
+        grams = seen[grams]
+        bundle = np.zeros((len(parts), dim), np.float32)
+        for i in range(0, len(found), _GRAMS):  # bounds the tables for texts of very many different n-grams
+            some = found[i:i + _GRAMS]
+            own = slice(None) if len(found) <= _GRAMS else (grams >= i) & (grams < i + _GRAMS)
+            counts = np.bincount(place[own].astype(np.int64) * len(some) + grams[own] - i, minlength=len(parts) * len(some))
+            bound = first[some // SYMBOLS ** 2] * second[some // SYMBOLS % SYMBOLS] * third[some % SYMBOLS]
+            bundle += counts.reshape(len(parts), -1).astype(np.float32) @ bound.astype(np.float32)
         np.add.at(out, [row for row, _ in block], bundle)
     return out
 

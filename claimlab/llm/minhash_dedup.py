@@ -24,8 +24,9 @@ those whose signatures agree well enough are compared, which joins the last grou
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +42,10 @@ PLACES = BANDS * BAND_PLACES
 STEP = 0.05
 #: Signature places kept with 4 bits each, 16 to a number, to tell most unlike pairs without their bags.
 TAGGED = 96
-_BLOCK_BYTES = 1 << 19
+#: Pairs compared in one task.
+CELL_PAIRS = 1 << 14
+#: Bytes and texts hashed at once; every text draws over a thousand points, however short it is.
+_BLOCK_BYTES, _BLOCK_TEXTS = 1 << 19, 256
 _SKETCH = T.StructType([T.StructField("high", T.LongType()), T.StructField("low", T.LongType()),
                         T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("tags", T.ArrayType(T.LongType()))])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -138,12 +142,12 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int
 
 
 def _blocks(texts: pa.Array):
-    """Lists of lower-cased texts as bytes, about half a megabyte each."""
+    """Lists of lower-cased texts as bytes, of bounded size and number."""
     some, size = [], 0
     for t in texts:
         some.append((t.as_py() or "").lower().encode())
         size += len(some[-1])
-        if size >= _BLOCK_BYTES:
+        if size >= _BLOCK_BYTES or len(some) >= _BLOCK_TEXTS:
             yield some
             some, size = [], 0
     if some:
@@ -246,7 +250,7 @@ def signatures_agree(x: Column, y: Column, min_similarity: float) -> Column:
 
 
 def open_pairs(members: DataFrame, groups: DataFrame, tags: DataFrame, min_similarity: float) -> DataFrame:
-    """(a, b): members of a bucket in different groups that may be similar for all that leader and signatures tell.
+    """(a, b, home): members of a bucket in different groups that may be similar for all that leader and signatures tell.
 
     One of them is always outside the leader's group, so the members of that
     group, however many, never meet each other here.
@@ -262,7 +266,32 @@ def open_pairs(members: DataFrame, groups: DataFrame, tags: DataFrame, min_simil
     y = members.withColumn("step", F.floor(F.col("near") / STEP)).alias("y")
     return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.step") == F.col("y.step"))
                    & (F.col("x.own") != F.col("y.own")) & signatures_agree(F.col("x.tags"), F.col("y.tags"), min_similarity))
-            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")))
+            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"), "x.home"))
+
+
+def similar_pairs(pairs: DataFrame, bags: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b) of the pairs (a, b, home) that are similar enough.
+
+    Pairs around the same home share many members. They are laid out in cells
+    of a grid by the hashes of both ends, and each cell gets every bag that it
+    needs once, so what moves grows with the members and not with their pairs.
+    Small homes share a cell.
+    """
+    pairs = pairs.groupBy("a", "b").agg(F.min("home").alias("home")).checkpoint()
+    cells = max(1, -(-pairs.count() // CELL_PAIRS))
+    sizes = pairs.groupBy("home").agg(F.ceil(F.sqrt(F.count(F.lit(1)) / CELL_PAIRS)).alias("n"))
+    place = F.when(F.col("n") == 1, F.pmod(F.xxhash64("home"), F.lit(cells))).otherwise(F.xxhash64("home"))
+    laid = pairs.join(sizes, "home").select("a", "b", F.xxhash64(
+        "n", place, F.pmod(F.xxhash64("a"), F.col("n")), F.pmod(F.xxhash64("b"), F.col("n"))).alias("cell"))
+    needed = laid.select(F.col("cell").alias("to"), F.explode(F.array("a", "b")).alias("id")).distinct().join(bags, "id")
+
+    def compare(some: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        bag_of = dict(zip(own["id"].tolist(), own["bag"]))
+        near = [weighted_jaccard(bag_of[a], bag_of[b]) >= min_similarity for a, b in zip(some["a"].tolist(), some["b"].tolist())]
+        return some.loc[near, ["a", "b"]]
+
+    kind = dict(pairs.dtypes)["a"]
+    return laid.groupBy("cell").cogroup(needed.groupBy("to")).applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key: str = "doc_id",
@@ -288,7 +317,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key
     groups = connected_components(first.union(second).where(similar).select("a", "b"))
     mixed = first.join(second.select("bucket").distinct(), "bucket", "left_semi")
     tags = classes.select(F.col("first").alias("id"), "tags")
-    late = compared(open_pairs(mixed, groups, tags, min_similarity), bags).where(similar).select("a", "b")
+    late = similar_pairs(open_pairs(mixed, groups, tags, min_similarity), bags, min_similarity)
     copies = (sketched.join(classes.select("high", "low", "first"), ["high", "low"])
               .where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b")))
     groups = connected_components(groups.toDF("a", "b").union(late).union(copies))
@@ -299,6 +328,16 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key
 
 def keep_first_of_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The documents without the near copies of one with a smaller key, with all their columns."""
-    copies = near_duplicates(docs, min_similarity, key, text).where(~F.col("kept")).select(key)
-    return docs.join(copies, key, "left_anti").select(docs.columns)
+    """The documents without the near copies of one with a smaller key, with all their columns.
+
+    Of rows that repeat a key, the one with the first text stays. Documents
+    without a key all stay, as do null, empty and wordless texts.
+    """
+    copies = near_duplicates(docs.where(F.col(key).isNotNull()), min_similarity, key, text).where(~F.col("kept")).select(key)
+    repeated = docs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    row = "_row_of_key"
+    one_each = (docs.join(repeated, key, "left_semi")
+                .withColumn(row, F.row_number().over(Window.partitionBy(key).orderBy(text))).where(F.col(row) == 1).drop(row))
+    # Only rows with a repeated key are sorted; all others stay where they are.
+    return docs.join(repeated, key, "left_anti").unionByName(one_each).join(copies, key, "left_anti").select(
+        *(F.col(f"`{c}`") for c in docs.columns))

@@ -67,6 +67,28 @@ def rules_met(sets: DataFrame, rules: DataFrame) -> DataFrame:
             .where(F.col("_hits") == F.size("needs")).drop("_hits"))
 
 
+def _better_parts(rules: DataFrame) -> DataFrame:
+    """``rules`` with the best confidence that a part of a rule's tokens gives the same verdict with; null without parts.
+
+    Every part of a frequent combination is frequent too. So it is enough to
+    go from small combinations to large ones and hand on the best confidence
+    from those with one token less: one row per token and combination.
+    """
+    longest = rules.agg(F.max(F.size("needs"))).first()[0] or 0
+    none = F.lit(None).cast("double")
+    level = rules.where(F.size("needs") == 1).withColumn("part", none)
+    done = level
+    for n in range(2, longest + 1):
+        smaller = level.select("needs", "verdict", F.greatest("confidence", "part").alias("part"))
+        of = (rules.where(F.size("needs") == n).select("needs", "verdict", F.explode("needs").alias("left_out"))
+              .select(F.col("needs").alias("all"), "verdict", F.array_remove("needs", F.col("left_out")).alias("needs")))
+        best = (of.join(smaller, ["needs", "verdict"]).groupBy(F.col("all").alias("needs"), "verdict")
+                .agg(F.max("part").alias("part")))
+        level = rules.where(F.size("needs") == n).join(best, ["needs", "verdict"], "left").select(done.columns).checkpoint()
+        done = done.union(level)
+    return done
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(needs, verdict, confidence, support) from ``labelled`` rows (tokens, verdict).
 
@@ -74,21 +96,19 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     if part of its tokens already gives the same verdict with the same
     confidence or more.
     """
-    needed = min(1.0, max(min_support, MIN_ROWS / max(1, labelled.count())))
-    verdict = F.concat(F.lit("verdict="), F.col("verdict"))
-    baskets = labelled.select(F.array_append(F.col("tokens"), verdict).alias("items"))
-    model = FPGrowth(minSupport=needed, minConfidence=min_confidence).fit(baskets)
-    concluded = F.element_at("consequent", 1)
-    rules = (model.associationRules
-             .where(concluded.startswith("verdict=") & ~F.exists("antecedent", lambda t: t.startswith("verdict=")))
-             .select(F.array_sort("antecedent").alias("needs"), F.substring_index(concluded, "=", -1).alias("verdict"),
-                     "confidence", "support").checkpoint())
-    general = rules.select(F.col("needs"), F.col("verdict").alias("v"), F.col("confidence").alias("c"))
-    wider = (rules_met(rules.select(F.col("needs").alias("tokens")).distinct(), general)
-             .where(F.size("needs") < F.size("tokens"))
-             .groupBy(F.col("tokens").alias("needs"), F.col("v").alias("verdict")).agg(F.max("c").alias("_c")))
-    return (rules.join(wider, ["needs", "verdict"], "left")
-            .where(F.col("_c").isNull() | (F.col("_c") < F.col("confidence"))).drop("_c").checkpoint())
+    n_rows = labelled.count()
+    needed = min(1.0, max(min_support, MIN_ROWS / max(1, n_rows)))
+    baskets = labelled.select(F.array_append(F.col("tokens"), F.concat(F.lit("verdict="), F.col("verdict"))).alias("items"))
+    found = FPGrowth(minSupport=needed).fit(baskets).freqItemsets
+    named = F.filter("items", lambda t: t.startswith("verdict="))
+    sets = found.select(F.array_sort(F.array_except("items", named)).alias("needs"),
+                        F.substring_index(F.get(named, F.lit(0)), "=", -1).alias("verdict"), "freq").checkpoint()
+    all_rows = sets.where("verdict is null").select("needs", F.col("freq").alias("n"))
+    rules = (sets.where("verdict is not null").join(all_rows, "needs")
+             .select("needs", "verdict", (F.col("freq") / F.col("n")).alias("confidence"),
+                     (F.col("freq") / n_rows).alias("support")).checkpoint())
+    return (_better_parts(rules).where((F.col("confidence") >= min_confidence)
+                                       & (F.col("part").isNull() | (F.col("part") < F.col("confidence")))).drop("part"))
 
 
 def judge_urls(pages: DataFrame, rules=DEFAULT_RULES, min_support: float = MIN_SUPPORT,

@@ -2,9 +2,12 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -154,3 +157,32 @@ def test_chat_turns_are_read_back(spark):
     assert rows[1][1:5] == (2, digest("user\n<s> <\\s>\nassistant\n</s>[INST] ok [/INST]\n"), 21, digest("</s>[INST] ok [/INST]"))
     assert rows[2][1:5] == (3, digest("\nx\nassistant\n[/TURN]\ntool[/ROLE]\n\n"), 7, digest("[/TURN]"))
     assert rows[1].valid and not rows[2].valid
+
+
+def test_profiles_equal_binding_and_bundling_one_by_one(monkeypatch):
+    monkeypatch.setattr(language_id, "_GRAMS", 7)
+    # Made-up texts, with letters beyond the first 65,536 characters (Adlam, rare Han).
+    texts = ["The cat, the hat", None, "12 !?", "\U0001E900\U0001E901 \U0001E902", "\U00020000\U00020001 a", "ab " * 50]
+    letters, table = language_id._letters(64, 7), language_id._symbol_of()
+    for text, profile in zip(texts, language_id.profiles(texts, 64)):
+        line = re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in f" {(text or '').lower()} "))
+        bundle = sum((np.roll(letters[table[ord(a)]], 2) * np.roll(letters[table[ord(b)]], 1) * letters[table[ord(c)]]
+                      for a, b, c in zip(line, line[1:], line[2:]) if (a + b + c).strip()), np.zeros(64))
+        assert profile.tolist() == bundle.tolist()
+    assert all(language_id.profiles(texts, 64)[i].any() for i in (3, 4))
+
+
+def test_mined_url_rules_equal_a_comparison_of_every_pair(spark):
+    rng = random.Random(8)
+    # Made-up token sets: token a mostly means block, a with b always, and c says nothing.
+    rows = [(sorted({t for t in "abcdef" if rng.random() < 0.5}), "") for _ in range(400)]
+    rows = [(t, "block" if "a" in t and ("b" in t or rng.random() < 0.9) else "allow") for t, _ in rows]
+    found = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.8).collect()
+    rules = {}
+    for n in range(1, 7):
+        for needs in combinations("abcdef", n):
+            met = [v for t, v in rows if set(needs) <= set(t)]
+            rules |= {(needs, v): met.count(v) / len(met) for v in ("allow", "block") if met.count(v) >= 20}
+    best = {(needs, v): c for (needs, v), c in rules.items()
+            if c >= 0.8 and not any(set(x) < set(needs) and w == v and d >= c for (x, w), d in rules.items())}
+    assert {(tuple(r.needs), r.verdict): r.confidence for r in found} == best and len(best) > 2
