@@ -11,7 +11,9 @@ intervals of many texts take each step together.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,12 @@ from pyspark.sql.types import StringType
 from claimlab.llm.byte_bpe import PATTERN
 from claimlab.llm.runtime import prepare
 from claimlab.llm.sequence_packing import vocabulary
-from claimlab.llm.token_counts import LONGEST_REMEMBERED, MARK, REMEMBERED_WORDS, check_model, words_of
+from claimlab.llm.token_counts import LONGEST_REMEMBERED, MARK, check_model, words_of
 from claimlab.session import new_run_dir
 
 _BLOCK_BYTES = 1 << 20
+#: Words whose ids a worker keeps before it starts afresh.
+REMEMBERED = 1 << 18
 #: Token pairs whose counts are broadcast at a time.
 PART_PAIRS = 1 << 21
 ALIGNED = "struct<a_ids: array<int>, b_ids: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
@@ -72,52 +76,50 @@ def _nearest(a: np.ndarray, b: np.ndarray, start: np.ndarray, end: np.ndarray, s
     return found, at
 
 
-class PieceIds(dict):
-    """Token ids per word, remembered as long as the worker lives."""
-
-    def __init__(self, model: bytes):
-        super().__init__()
-        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
-
-    def __missing__(self, word: str) -> bytes:
-        # A last lone space is a mark of its own, which a word alone would start with.
-        ids = np.array(self.encode(word) if word else self.encode(" ")[:1], "<i4").tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Tokenizers:
-    """The byte-level tokenizer A and the piece tokenizer B, with the bytes of each token."""
+    """The byte-level tokenizer A and the piece tokenizer B, with the size of each token and the ids of frequent words."""
 
     def __init__(self, a_json: str, b_model: bytes):
         ranks, special = vocabulary(a_json)
-        self.a = tiktoken.Encoding("aligned", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.a_bytes = [b""] * (max([*ranks.values(), *special.values()]) + 1)
+        self.a = tiktoken.Encoding("aligned", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+        self.a_sizes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for token, i in ranks.items():
-            self.a_bytes[i] = token
-        self.b = PieceIds(b_model)
+            self.a_sizes[i] = len(token)
         sp = sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        self.b = sp.encode
         self.b_bytes = [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace(MARK, " ").encode()
                         for i in range(sp.get_piece_size())]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in x], np.int64) for x in (self.a_bytes, self.b_bytes))
-
-    def ids(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both; none if the text is null or empty, or if either's tokens don't add up to its bytes."""
-        none = np.zeros(0, np.int32)
-        if not text:
-            return none, none
-        data = f" {text}".encode()
-        a = self.a.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int32)
-        b = np.frombuffer(b"".join(map(self.b.__getitem__, words_of(text))), "<i4")
-        same = all(b"".join(map(x.__getitem__, ids.tolist())) == data for x, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        return (a, b) if same else (none, none)
+        self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
+        self.b_ids: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """B's ids of words not met before, each read after a space; none for a word that it can't give back."""
+        new = [*words.difference(self.b_ids)]
+        if len(self.b_ids) + len(new) > REMEMBERED:
+            self.b_ids, new = {}, [*words]
+        for word, ids in zip(new, self.b(new) if new else []):
+            ids = ids or self.b(" ")[:1]  # a last lone space is a piece of its own
+            same = b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + word.encode()
+            self.b_ids[word] = array("I", ids).tobytes() if same else b""
+
+    def ids(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both for each text; none if it is null or empty, or if B can't give it back."""
+        cut = [words_of(t) if t and MARK not in t else [] for t in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        none, out = np.zeros(0, np.int32), []
+        for text, words in zip(texts, cut):
+            b = [*map(self.b_ids.__getitem__, words)]
+            if not words or b"" in b:
+                out.append((none, none))
+            else:
+                out.append((self.a(f" {text}", disallowed_special=()).astype(np.int32), np.frombuffer(b"".join(b), np.int32)))
+        for word in {w for w in chain.from_iterable(cut) if len(w) > LONGEST_REMEMBERED}:
+            del self.b_ids[word]
+        return out
 
     def align(self, texts: list[str | None]) -> tuple[list[np.ndarray], ...]:
         """For each text: ids of A, ids of B, and how many of each every group holds."""
-        pairs = [self.ids(t) for t in texts]
+        pairs = self.ids(texts)
         n_a, n_b = (np.array([len(p[side]) for p in pairs], np.int64) for side in (0, 1))
         a, b = (np.concatenate([np.zeros(0, np.int32), *(p[side] for p in pairs)]) for side in (0, 1))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
