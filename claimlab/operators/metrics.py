@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,21 @@ def binary_metrics(df: DataFrame, label: str = "is_green_silver",
     """precision = tp/(tp+fp), recall = tp/(tp+fn), f1 = 2tp/(2tp+fp+fn), per group of ``by``."""
     m = metrics_from_counts(confusion_counts(df, label, prediction, by))
     return m.select(*(by or []), "precision", "recall", "f1_score")
+
+
+def metric_intervals(counts: DataFrame, level: float = 0.95, draws: int = 200_000, seed: int = 42) -> DataFrame:
+    """(metric, value, lower, upper) from one row of :func:`confusion_counts`: a bootstrap interval per metric.
+
+    In a Poisson bootstrap every row counts a random number of times with mean
+    1. The metrics only need the sums over true positives, false positives and
+    false negatives, and a sum of such numbers is a Poisson number with the
+    count as its mean. So three draws stand for a resampling of all rows.
+    """
+    row = counts.select("tp", "fp", "fn").first()
+    tp, fp, fn = (np.append(np.random.default_rng((seed, i)).poisson(n, draws), n).astype(float) for i, n in enumerate(row))
+    tail, out = (1 - level) / 2, []
+    for name, top, bottom in (("precision", tp, tp + fp), ("recall", tp, tp + fn), ("f1_score", 2 * tp, 2 * tp + fp + fn)):
+        values = np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)
+        low, high = np.quantile(values[:-1], [tail, 1 - tail], method="inverted_cdf")
+        out.append((name, float(values[-1]), float(low), float(high)))
+    return counts.sparkSession.createDataFrame(out, "metric string, value double, lower double, upper double")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlab.functions.keys import seeded_digest
+
 
 def uncertainty_expr(p: str | Column = "p_green") -> Column:
     """1 - 2|p - 0.5|: 1 at p = 0.5, 0 at p = 0 or 1; null for a null or NaN p."""
@@ -55,3 +57,22 @@ def preview(df: DataFrame, order_by: list, n: int = 5, position: str = "position
     """The first n rows in ``order_by`` order, numbered from 0."""
     top = df.orderBy(*order_by).limit(n)
     return top.withColumn(position, (F.row_number().over(Window.orderBy(*order_by)) - 1).cast("int"))
+
+
+def weighted_sample(df: DataFrame, weight: Column, k: int = 100, key: str = "id", seed: int = 42,
+                    out: str = "inclusion_p") -> DataFrame:
+    """``k`` rows drawn without replacement, heavier ones more often, with each one's chance; all rows if there are no more.
+
+    Every row waits for an exponential time at the rate of its weight, drawn
+    from the seeded digest of its key, and the ``k`` shortest waits are taken.
+    With t the shortest wait left out, a row's chance is 1 - exp(-t * weight),
+    and dividing by it makes sums over the sample unbiased for sums over all
+    rows. Weights must be above 0. Each task keeps its own k + 1 shortest waits.
+    """
+    digits = F.conv(F.substring(seeded_digest(key, seed, "weighted"), 1, 13), 16, 10).cast("double")
+    wait = -F.log((digits + 0.5) / 2.0 ** 52) / weight
+    first = df.withColumn("_wait", wait).orderBy("_wait", key).limit(k + 1).checkpoint()
+    waits = sorted(r["_wait"] for r in first.select("_wait").collect())
+    if len(waits) <= k:
+        return first.drop("_wait").withColumn(out, F.lit(1.0))
+    return first.where(F.col("_wait") < waits[k]).withColumn(out, -F.expm1(-F.lit(waits[k]) * weight)).drop("_wait")

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlab.functions.labels import LABEL_COL, silver_label_expr
-from claimlab.operators import corpus_checks, duplicates, judge_log, sampling, selection
+from claimlab.operators import consensus, corpus_checks, duplicates, judge_log, sampling, selection
 from claimlab.operators.classifier import LinearModel, fit_classifier
 from claimlab.operators.encoders import HashedTokenEncoder, embed_text
 from claimlab.operators.human_labels import best_known_labels, round_outcomes, settled_labels, unreadable_labels
 from claimlab.operators.judge import KeywordJudge, PhraseJudge, llm_judge
-from claimlab.operators.metrics import binary_metrics, confusion_counts as confusion, split_label_counts as slc, value_counts
+from claimlab.operators.metrics import (binary_metrics, confusion_counts as confusion, metric_intervals,
+                                        split_label_counts as slc, value_counts)
 from claimlab.operators.text_features import hashed_text_features as hashed_features
 from claimlab.operators.vectors import (latest_claim_vector as latest_vectors, usable_vector,
                                         validate_claim_vectors as validate_vectors)
@@ -97,6 +98,14 @@ def build_working_set(spark: SparkSession, d: str) -> DataFrame:
     return stage1.build_working_set(spark, table_path(d, "claims"), out, seed=SEED)
 
 
+def leak_free_working_set(spark: SparkSession, d: str) -> DataFrame:
+    """Stage 1 with near copies of a claim kept in one split, so that evaluation isn't flattered."""
+    written = stage1.build_working_set(spark, table_path(d, "claims"), new_run_dir(spark, "working-set"), seed=SEED,
+                                       leak_free=True)
+    last = [LABEL_COL, "split", "group_id"]
+    return written.select(*(c for c in written.columns if c not in last), *last)
+
+
 def load_corpus_split(spark: SparkSession, d: str) -> DataFrame:
     """Every 'train' row of the corpus as delivered (repeats kept)."""
     return load_corpus(spark, table_path(d, "claims"), "train").select("id", "text", "dataset_split")
@@ -293,6 +302,11 @@ def confusion_counts(spark: SparkSession, d: str) -> DataFrame:
     return confusion(stage2.predictions(model, featured), LABEL_COL, "prediction")
 
 
+def eval_metric_intervals(spark: SparkSession, d: str) -> DataFrame:
+    """How far the baseline's precision, recall and F1 can be trusted."""
+    return metric_intervals(confusion_counts(spark, d), seed=SEED)
+
+
 def metrics_by_split(spark: SparkSession, d: str) -> DataFrame:
     model, featured = _fitted(spark, d)
     p = stage2.predictions(model, featured, None)
@@ -322,6 +336,13 @@ def uncertainty_histogram(spark: SparkSession, d: str) -> DataFrame:
     return selection.uncertainty_histogram(stage2.scored(model, featured))
 
 
+def _scored_corpus(spark: SparkSession, d: str, model: LinearModel) -> DataFrame:
+    """(id, x, p_green, u) of every claim with a valid v1 vector."""
+    v = _vectors(spark, d).where(F.col("encoder_version") == "v1")
+    x = latest_vectors(v, _claims(spark, d, None)).select(F.col("claim_id").alias("id"), F.col("vector").alias("x"))
+    return x.withColumn("p_green", model.probability("x")).withColumn("u", selection.uncertainty_expr("p_green"))
+
+
 def score_full_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Every corpus claim with a valid v1 vector, scored with the model kept in ``run_dir``, else a new baseline."""
     if run_dir:
@@ -329,10 +350,25 @@ def score_full_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -
     else:
         model, featured = _fitted(spark, d)
         featured.unpersist()
-    v = _vectors(spark, d).where(F.col("encoder_version") == "v1")
-    x = latest_vectors(v, _claims(spark, d, None)).select(F.col("claim_id").alias("id"), F.col("vector").alias("x"))
-    return x.select("id", model.probability("x").alias("p_green")) \
-            .withColumn("u", selection.uncertainty_expr("p_green"))
+    return _scored_corpus(spark, d, model).drop("x")
+
+
+def diverse_review_queue(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Queue unsure claims that differ from each other and that neither training, evaluation nor a reviewer has used."""
+    model, featured = _fitted(spark, d)
+    used = featured.where(F.col("split").isin("train_silver", "eval_silver")).select("id")
+    used = used.union(_items(spark, d).select("doc_id"))
+    scored = _scored_corpus(spark, d, model).where(F.col("u") >= 0.5).join(used, "id", "left_anti")
+    out = f"{run_dir or new_run_dir(spark, 'diverse-queue')}/queue_csv"
+    queue = stage2.export_diverse_queue(spark, scored, _claims(spark, d), out, QUEUE_SIZE)
+    featured.unpersist()
+    return queue
+
+
+def weighted_review_sample(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Draw claims for review with known chances, and report how well they estimate the number of green claims."""
+    out = f"{run_dir or new_run_dir(spark, 'review-sample')}/sample_csv"
+    return stage2.export_weighted_sample(spark, score_full_corpus(spark, d), _labelled(spark, d, None), out, QUEUE_SIZE, SEED)
 
 
 def p_green_quantiles_approx(spark: SparkSession, d: str) -> DataFrame:
@@ -536,6 +572,15 @@ def collect_human_labels(spark: SparkSession, d: str) -> DataFrame:
     return settled_labels(items)
 
 
+def consensus_labels(spark: SparkSession, d: str) -> DataFrame:
+    """One label per judged or reviewed claim from all votes on it; prints how far each source can be trusted."""
+    labels, trust = consensus.consensus(consensus.votes_per_claim(_labelled(spark, d, None), _calls(spark, d), _items(spark, d)))
+    print(f"estimated share of green claims: {trust.share:.4f}")
+    for source in consensus.SOURCES:
+        print(f"{source}: hit rate {trust.hit[source]:.4f}, false alarms {trust.false_alarm[source]:.4f}")
+    return labels
+
+
 def publish_labelled_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Write the whole corpus with the best label known for each claim."""
     out = f"{run_dir or new_run_dir(spark, 'labelled-corpus')}/corpus"

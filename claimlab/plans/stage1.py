@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from claimlab.functions.keys import seeded_digest
 from claimlab.functions.labels import GREEN_PREFIX, LABEL_COL, flag_columns, silver_label
 from claimlab.operators import sampling
+from claimlab.operators.group_splits import assign_group_splits, near_copy_groups
 from claimlab.operators.metrics import split_label_counts, value_counts
+from claimlab.session import shared_dir
 from claimlab.sources.tables import load_corpus, unique_claims
 from claimlab.sources.working_set import read_working_set, write_working_set
 
@@ -50,6 +52,18 @@ def working_set(corpus: DataFrame, n_per_class: int | None = None, seed: int = D
     return unique_claims(corpus.join(chosen, "id")).select(*corpus.columns, LABEL_COL, "split")
 
 
+def leak_free_working_set(corpus: DataFrame, n_per_class: int | None = None, seed: int = DEFAULT_SEED,
+                          prefix: str = GREEN_PREFIX) -> DataFrame:
+    """The same rows as :func:`working_set`, split anew so that near copies of a text share a split, and their ``group_id``.
+
+    Splits are as close to the usual sizes as whole groups allow.
+    """
+    shared_dir(corpus.sparkSession)
+    ws = working_set(corpus, n_per_class, seed, prefix).drop("split").checkpoint()
+    split = assign_group_splits(near_copy_groups(ws), sampling.SPLIT_NAMES, sampling.split_sizes(ws.count()), seed)
+    return split.select(*ws.columns, "split", "group_id")
+
+
 def output_order(seed: int = DEFAULT_SEED) -> list:
     """The working set's row order: train, pool, eval; by split digest within each."""
     split_pos = F.array_position(F.array(*[F.lit(s) for s in sampling.OUTPUT_SPLIT_ORDER]), F.col("split"))
@@ -67,15 +81,18 @@ def report(ws: DataFrame) -> dict:
 
 def build_working_set(spark: SparkSession, corpus_path: str, out_path: str,
                       n_per_class: int | None = None, seed: int = DEFAULT_SEED,
-                      split: str = "train", prefix: str = GREEN_PREFIX, verbose: bool = True) -> DataFrame:
+                      split: str = "train", prefix: str = GREEN_PREFIX, verbose: bool = True,
+                      leak_free: bool = False) -> DataFrame:
     """Whole stage 1: read the corpus split, write the working set, print counts.
 
+    With ``leak_free`` near copies of a text never stand in different splits.
+
     Nothing is written when labelling or sampling fails. The output is a pure
     function of the corpus and the parameters, so a rerun after a stop
     rewrites the same rows. Returns the working set as written.
     """
     corpus = load_corpus(spark, corpus_path, split)
-    ws = working_set(corpus, n_per_class, seed, prefix)
+    ws = (leak_free_working_set if leak_free else working_set)(corpus, n_per_class, seed, prefix)
     write_working_set(ws, out_path)
     written = read_working_set(spark, out_path)
     if verbose:

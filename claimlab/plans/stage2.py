@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from claimlab.functions.labels import LABEL_COL
 from claimlab.operators.classifier import LinearModel, fit_classifier
+from claimlab.operators.diversity import spread_out
 from claimlab.operators.encoders import vector_rows
 from claimlab.operators.metrics import binary_metrics
-from claimlab.operators.selection import most_uncertain, review_queue, uncertainty_expr
+from claimlab.operators.selection import most_uncertain, review_queue, uncertainty_expr, weighted_sample
 from claimlab.operators.vectors import latest_claim_vector
+from claimlab.session import shared_dir
 from claimlab.sources.review_csv import write_review_csv
 from claimlab.sources.run_log import append_run_log, metrics_log_row
 from claimlab.sources.working_set import read_working_set
@@ -88,6 +90,44 @@ def export_review_queue(spark: SparkSession, model: LinearModel, featured: DataF
     return q
 
 
+def _export_reviewer_rows(spark: SparkSession, rows: DataFrame, texts: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Add texts and empty human columns to a reviewer's workload (a small table) and write it, most uncertain first."""
+    rows = (texts.select("id", "text").join(F.broadcast(rows), "id")
+            .select(F.col("id").alias("doc_id"), "text", *columns, F.lit("").alias("human_label_is_green"),
+                    F.lit("").alias("human_notes")))
+    fixed = spark.createDataFrame(rows.collect(), rows.schema)
+    write_review_csv(fixed, path, order_by=[F.desc_nulls_last("u"), F.asc("doc_id")])
+    return fixed
+
+
+def export_diverse_queue(spark: SparkSession, scored: DataFrame, texts: DataFrame, queue_path: str,
+                         k: int = QUEUE_SIZE) -> DataFrame:
+    """Queue ``k`` claims of ``scored`` (id, x, p_green, u) that lie far from each other; only ids in ``texts`` count.
+
+    Vectors with an infinite value are left out.
+    """
+    finite = F.forall("x", lambda v: F.abs(v) < float("inf"))
+    shared_dir(spark)
+    scored = scored.where(finite).join(texts.select("id"), "id", "left_semi").checkpoint()
+    queued = spark.createDataFrame([(i,) for i in spread_out(scored, k)], "id bigint")
+    return _export_reviewer_rows(spark, scored.join(F.broadcast(queued), "id"), texts, queue_path, ["p_green", "u"])
+
+
+def export_weighted_sample(spark: SparkSession, scored: DataFrame, labelled: DataFrame, path: str, k: int = QUEUE_SIZE,
+                           seed: int = 42) -> DataFrame:
+    """Write a review sample of ``scored`` (id, p_green, u) with known chances, unsure claims more often.
+
+    Prints the number of green claims that its silver labels stand for, and the true one.
+    """
+    shared_dir(spark)
+    scored = scored.checkpoint()
+    sample = weighted_sample(scored, F.col("u") + 0.1, k, "id", seed)
+    guess = sample.join(labelled, "id").agg(F.sum(F.col(LABEL_COL) / F.col("inclusion_p"))).first()[0] or 0.0
+    true = labelled.join(scored, "id", "left_semi").agg(F.sum(LABEL_COL)).first()[0] or 0
+    print(f"green claims by silver label: {guess:.0f} estimated from the sample, {true} in fact")
+    return _export_reviewer_rows(spark, sample, labelled, path, ["p_green", "u", "inclusion_p"])
+
+
 def train_eval_export(spark: SparkSession, ws_path: str, vectors: DataFrame, log_path: str,
                       queue_path: str, k: int = QUEUE_SIZE, at=None, model_path: str | None = None) -> DataFrame:
     """Whole stage 2 with one fitted model; the features are joined once and cached.

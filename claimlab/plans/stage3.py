@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlab.functions.judging import parse_assessment
 from claimlab.operators.judge import call_model
 from claimlab.operators.judge_log import pending_calls
-from claimlab.session import shared_dir
+from claimlab.session import new_run_dir, shared_dir
 from claimlab.sources.review_csv import (REVIEW_QUEUE_SCHEMA, REVIEW_SHEET_SCHEMA, read_review_csv,
                                          write_review_csv)
 from claimlab.sources.tables import JUDGE_CALLS_SCHEMA
@@ -42,16 +42,20 @@ def log_calls(todo: DataFrame, call_log_path: str, make_client: Callable[[], obj
     """Call the model once per row of ``todo`` (run_id, doc_id, text) and append the calls to the log.
 
     Calls are committed in batches of about ``batch_rows``, so a stopped run
-    loses at most one batch. Returns the number of calls. Earlier log files
-    are never rewritten.
+    loses at most one batch. The rows to judge are written once, one folder per
+    batch, and each commit reads its own folder alone. Returns the number of
+    calls. Earlier log files are never rewritten.
     """
-    shared_dir(todo.sparkSession)
-    todo = todo.select("run_id", "doc_id", "text").checkpoint()
+    spark = todo.sparkSession
+    todo = todo.select("run_id", "doc_id", "text")
     n = todo.count()
-    batches = max(1, math.ceil(n / batch_rows))
-    for i in range(batches):
-        batch = todo.where(F.pmod(F.xxhash64("run_id", "doc_id"), F.lit(batches)) == i)
-        calls = call_model(batch, make_client, "doc_id", "text", temperature, max_tokens, keep=["run_id"])
+    batch = F.pmod(F.xxhash64("run_id", "doc_id"), F.lit(max(1, math.ceil(n / batch_rows))))
+    folder = new_run_dir(spark, "calls-to-make")
+    todo.withColumn("batch", batch).repartition("batch").write.partitionBy("batch").parquet(folder)
+    schema = todo.schema
+    for i in sorted(r["batch"] for r in spark.read.parquet(folder).select("batch").distinct().collect()) if n else ():
+        calls = call_model(spark.read.schema(schema).parquet(f"{folder}/batch={i}"), make_client, "doc_id", "text",
+                           temperature, max_tokens, keep=["run_id"])
         stamped = calls.withColumns({
             "call_id": F.xxhash64("run_id", "doc_id", F.current_timestamp()), "model": F.lit(model_name),
             "temperature": F.lit(float(temperature)), "max_tokens": F.lit(int(max_tokens)),
