@@ -15,10 +15,9 @@ original meets more of its edited copies than these meet each other; the second
 is chosen likewise among those unlike the first. Pairs that prove similar link
 up to groups.
 
-What is left are pairs of a bucket in different groups. One minus the weighted
-Jaccard similarity is a metric, so two members whose similarities to a leader
-differ by more than the threshold's distance cannot be similar. Of the others,
-those whose signatures agree well enough are compared, which joins the last groups.
+What is left are texts that met a leader but are in another group than it. Each
+of them is compared with all others that met a leader of that group, where
+signatures agree well enough, which joins the last groups.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +37,10 @@ MIN_SIMILARITY = 0.8
 #: 20 bands of 5 places: documents at similarity 0.8 share a bucket with probability 0.9996.
 BANDS, BAND_PLACES = 20, 5
 PLACES = BANDS * BAND_PLACES
-#: Members of a bucket are joined by their similarity to its leader in steps of this width.
-STEP = 0.05
 #: Signature places kept with 4 bits each, 16 to a number, to tell most unlike pairs without their bags.
 TAGGED = 96
-#: Pairs compared in one task.
-CELL_PAIRS = 1 << 14
+#: Texts per side of what is compared in one task.
+CELL_TEXTS = 1 << 10
 #: Bytes and texts hashed at once; every text draws over a thousand points, however short it is.
 _BLOCK_BYTES, _BLOCK_TEXTS = 1 << 19, 256
 _SKETCH = T.StructType([T.StructField("high", T.LongType()), T.StructField("low", T.LongType()),
@@ -237,61 +234,64 @@ def compared_with_leader(shared: DataFrame, candidates: DataFrame, bags: DataFra
             .select("bucket", "a", "b", F.coalesce("near", F.lit(1.0)).alias("near")).checkpoint())
 
 
-def signatures_agree(x: Column, y: Column, min_similarity: float) -> Column:
-    """Whether two lists of tags differ no more than those of similar texts do, by five standard errors."""
-    differing = F.lit(0)
-    for i in range(TAGGED // 16):
-        bits = x[i].bitwiseXOR(y[i])
-        bits = bits.bitwiseOR(F.shiftright(bits, 1))
-        bits = bits.bitwiseOR(F.shiftright(bits, 2))
-        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+def signatures_agree(x: np.ndarray, y: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Pairs of rows of two lists of tags that differ no more than those of similar texts do, by five standard errors."""
+    bits = x[:, None, :] ^ y[None, :, :]
+    bits |= bits >> np.uint64(1)
+    bits |= bits >> np.uint64(2)
+    differing = np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=2, dtype=np.int64)
     share = (1 - min_similarity) * 15 / 16
     return differing <= TAGGED * share + 5 * (TAGGED * share * (1 - share)) ** 0.5
 
 
-def open_pairs(members: DataFrame, groups: DataFrame, tags: DataFrame, min_similarity: float) -> DataFrame:
-    """(a, b, home): members of a bucket in different groups that may be similar for all that leader and signatures tell.
+def late_links(first: DataFrame, groups: DataFrame, tags: DataFrame, bags: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b): similar texts in different groups that met the same leader, one link at least for each two groups.
 
-    One of them is always outside the leader's group, so the members of that
-    group, however many, never meet each other here.
+    ``first`` holds members a and leaders b. Around a leader's group, only its
+    outsiders, members of other groups, are compared with everyone. Both are
+    laid out in the cells of a grid, so a text moves once per row or column and
+    never once per pair, and a group of any size is spread over many tasks.
+    Small surroundings share a task.
     """
-    reach = 1 - min_similarity + 1e-9
-    members = (members.join(groups.select(F.col("node").alias("a"), F.col("component").alias("own")), "a", "left")
-               .join(groups.select(F.col("node").alias("b"), F.col("component").alias("home")), "b", "left")
-               .join(tags.select(F.col("id").alias("a"), "tags"), "a")
-               .select("bucket", "a", "near", "tags", F.coalesce("own", "a").alias("own"), F.coalesce("home", "b").alias("home"))
-               .checkpoint())
-    steps = F.sequence(F.floor((F.col("near") - reach) / STEP), F.floor((F.col("near") + reach) / STEP))
-    x = members.where("own != home").withColumn("step", F.explode(steps)).alias("x")
-    y = members.withColumn("step", F.floor(F.col("near") / STEP)).alias("y")
-    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.step") == F.col("y.step"))
-                   & (F.col("x.own") != F.col("y.own")) & signatures_agree(F.col("x.tags"), F.col("y.tags"), min_similarity))
-            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"), "x.home"))
-
-
-def similar_pairs(pairs: DataFrame, bags: DataFrame, min_similarity: float) -> DataFrame:
-    """(a, b) of the pairs (a, b, home) that are similar enough.
-
-    Pairs around the same home share many members. They are laid out in cells
-    of a grid by the hashes of both ends, and each cell gets every bag that it
-    needs once, so what moves grows with the members and not with their pairs.
-    Small homes share a cell.
-    """
-    pairs = pairs.groupBy("a", "b").agg(F.min("home").alias("home")).checkpoint()
-    cells = max(1, -(-pairs.count() // CELL_PAIRS))
-    sizes = pairs.groupBy("home").agg(F.ceil(F.sqrt(F.count(F.lit(1)) / CELL_PAIRS)).alias("n"))
-    place = F.when(F.col("n") == 1, F.pmod(F.xxhash64("home"), F.lit(cells))).otherwise(F.xxhash64("home"))
-    laid = pairs.join(sizes, "home").select("a", "b", F.xxhash64(
-        "n", place, F.pmod(F.xxhash64("a"), F.col("n")), F.pmod(F.xxhash64("b"), F.col("n"))).alias("cell"))
-    needed = laid.select(F.col("cell").alias("to"), F.explode(F.array("a", "b")).alias("id")).distinct().join(bags, "id")
-
-    def compare(some: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        bag_of = dict(zip(own["id"].tolist(), own["bag"]))
-        near = [weighted_jaccard(bag_of[a], bag_of[b]) >= min_similarity for a, b in zip(some["a"].tolist(), some["b"].tolist())]
-        return some.loc[near, ["a", "b"]]
-
-    kind = dict(pairs.dtypes)["a"]
-    return laid.groupBy("cell").cogroup(needed.groupBy("to")).applyInPandas(compare, f"a {kind}, b {kind}")
+    around = (first.select("a", "b").join(groups.select(F.col("node").alias("a"), F.col("component").alias("own")), "a", "left")
+              .join(groups.select(F.col("node").alias("b"), F.col("component").alias("home")), "b", "left")
+              .select("a", F.coalesce("own", "a").alias("own"), F.coalesce("home", "b").alias("home")).distinct().checkpoint())
+    outside = F.col("own") != F.col("home")
+    sizes = (around.groupBy("home").agg(F.ceil(F.count_if(outside) / CELL_TEXTS).alias("rows"),
+                                        F.ceil(F.count(F.lit(1)) / CELL_TEXTS).alias("columns")).where("rows > 0"))
+    shared = max(1, -(-around.count() // CELL_TEXTS))
+    around = around.join(sizes, "home")
+    end = F.lit(1).cast("bigint")
+    laid = (around.where(outside).withColumn("column", F.explode(F.sequence(end, "columns"))).withColumn("row", F.pmod(F.xxhash64("a"), "rows") + 1)
+            .withColumn("seeks", F.lit(True))
+            .unionByName(around.withColumn("column", F.pmod(F.xxhash64("a"), "columns") + 1)
+                         .withColumn("row", F.explode(F.sequence(end, "rows"))).withColumn("seeks", F.lit(False))))
+    single = (F.col("rows") == 1) & (F.col("columns") == 1)
+    cell = F.when(single, F.pmod(F.xxhash64("home"), F.lit(shared))).otherwise(F.xxhash64("home", "row", "column"))
+    laid = (laid.select(cell.alias("cell"), "home", "a", "own", "seeks").join(tags.select(F.col("id").alias("a"), "tags"), "a")
+            .join(bags.select(F.col("id").alias("a"), "bag"), "a"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        for _, some in rows.groupby("home"):
+            x, y = some[some["seeks"]], some[~some["seeks"]]
+            if not len(x) or not len(y):
+                continue
+            xt, yt = (np.stack(t["tags"].to_numpy()).view(np.uint64) for t in (x, y))
+            (xa, xo, xb), (ya, yo, yb) = ((t["a"].tolist(), t["own"].to_numpy(), t["bag"].tolist()) for t in (x, y))
+            joined = set()
+            for k in range(0, len(x), 128):
+                open_ = signatures_agree(xt[k:k + 128], yt, min_similarity) & (xo[k:k + 128, None] != yo)
+                for i, j in zip(*(at.tolist() for at in np.nonzero(open_))):
+                    i += k
+                    both = (xo[i], yo[j])
+                    if both not in joined and weighted_jaccard(xb[i], yb[j]) >= min_similarity:
+                        joined |= {both, both[::-1]}
+                        links.append((xa[i], ya[j]))
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    kind = dict(groups.dtypes)["node"]
+    return laid.groupBy("cell").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key: str = "doc_id",
@@ -317,7 +317,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key
     groups = connected_components(first.union(second).where(similar).select("a", "b"))
     mixed = first.join(second.select("bucket").distinct(), "bucket", "left_semi")
     tags = classes.select(F.col("first").alias("id"), "tags")
-    late = similar_pairs(open_pairs(mixed, groups, tags, min_similarity), bags, min_similarity)
+    late = late_links(mixed, groups, tags, bags, min_similarity)
     copies = (sketched.join(classes.select("high", "low", "first"), ["high", "low"])
               .where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b")))
     groups = connected_components(groups.toDF("a", "b").union(late).union(copies))
@@ -333,11 +333,8 @@ def keep_first_of_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Of rows that repeat a key, the one with the first text stays. Documents
     without a key all stay, as do null, empty and wordless texts.
     """
-    copies = near_duplicates(docs.where(F.col(key).isNotNull()), min_similarity, key, text).where(~F.col("kept")).select(key)
-    repeated = docs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
-    row = "_row_of_key"
-    one_each = (docs.join(repeated, key, "left_semi")
-                .withColumn(row, F.row_number().over(Window.partitionBy(key).orderBy(text))).where(F.col(row) == 1).drop(row))
-    # Only rows with a repeated key are sorted; all others stay where they are.
-    return docs.join(repeated, key, "left_anti").unionByName(one_each).join(copies, key, "left_anti").select(
-        *(F.col(f"`{c}`") for c in docs.columns))
+    keyed, row = docs.where(F.col(key).isNotNull()), "_row_of_key"
+    copies = near_duplicates(keyed, min_similarity, key, text).where(~F.col("kept")).select(key)
+    kept = (keyed.join(copies, key, "left_anti")
+            .withColumn(row, F.row_number().over(Window.partitionBy(key).orderBy(text))).where(F.col(row) == 1))
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns)).union(docs.where(F.col(key).isNull()))
