@@ -14,11 +14,11 @@ ARROW_BATCH_BYTES = 8 << 20
 _BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession, batch_bytes: int = ARROW_BATCH_BYTES) -> None:
     """Make this package importable on executors, set the checkpoint folder, and keep Arrow batches small."""
     ship_package(spark)
     shared_dir(spark)
-    spark.conf.set(_BATCH_CONF, str(ARROW_BATCH_BYTES))
+    spark.conf.set(_BATCH_CONF, str(batch_bytes))
 
 
 #: Texts of reference items that are collected and broadcast at a time.

@@ -29,9 +29,11 @@ from claimlab.llm.sequence_packing import vocabulary
 from claimlab.llm.token_counts import LONGEST_REMEMBERED, MARK, check_model, words_of
 from claimlab.session import new_run_dir
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 17
+#: Ids of both tokenizers take several times the room of the text, so Arrow batches are smaller than elsewhere.
+BATCH_BYTES = 1 << 20
 #: Words whose ids a worker keeps before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
 #: Token pairs whose counts are broadcast at a time.
 PART_PAIRS = 1 << 21
 ALIGNED = "struct<a_ids: array<int>, b_ids: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
@@ -160,7 +162,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
     lists. Strings that look like special tokens are plain text. Repeated rows
     give repeated results, an empty table an empty one; other columns are ignored.
     """
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession, BATCH_BYTES)
     with open(a_path, encoding="utf-8") as f, open(b_path, "rb") as g:
         files = f.read(), g.read()
     check_model(files[1])
