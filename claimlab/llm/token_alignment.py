@@ -32,6 +32,8 @@ from claimlab.session import new_run_dir
 _BLOCK_BYTES = 1 << 17
 #: Ids of both tokenizers take several times the room of the text, so Arrow batches are smaller than elsewhere.
 BATCH_BYTES = 1 << 20
+#: Aligned documents unpacked at once.
+READ_ROWS = 256
 #: Words whose ids a worker keeps before it starts afresh.
 REMEMBERED = 1 << 16
 #: Token pairs whose counts are broadcast at a time.
@@ -277,6 +279,8 @@ def alignment_report(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_
     """
     folder = new_run_dir(docs.sparkSession, "token-alignment")
     align_tokens(docs, a_path, b_path, key, text).write.parquet(folder)
+    # Documents hold long lists, and Spark's Parquet reader unpacks a fixed number of rows at once: fewer fit the heap.
+    docs.sparkSession.conf.set("spark.sql.parquet.columnarReaderBatchSize", READ_ROWS)
     aligned = with_link_scores(docs.sparkSession.read.parquet(folder))
     groups = F.size("a_sizes").cast("bigint")
     return aligned.select(key, F.size("a_ids").cast("bigint").alias("n_a"), F.size("b_ids").cast("bigint").alias("n_b"),
