@@ -4,13 +4,15 @@ Texts are cut at spaces into chunks, whose ids a worker remembers. The
 pre-tokens of chunks it has not met are merged together: those of similar
 length fill one padded matrix of token ids, and in each round every row merges
 its leftmost pair of lowest rank and closes the gap. Rows without a pair left
-to merge leave the matrix.
+to merge leave the matrix. A very long run without a split is a row of its
+own, in which a round merges every separate occurrence of the lowest pair.
 """
 
 from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain, filterfalse
 from string import punctuation
 
@@ -30,6 +32,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Chunks a worker remembers (frequent ones come early), and the longest of them, in characters.
 REMEMBERED_CHUNKS = 400_000
 LONGEST_REMEMBERED = 64
+#: Longest pre-token, in bytes (a power of two), that shares a matrix with others.
+LONGEST_ROW = 1 << 12
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -135,6 +139,57 @@ class ByteBPE:
                 there = np.flatnonzero((side >= 0) & (side < joined.shape[1]))
                 joined[there, side[there]] = self.join(ids[there, side[there]], ids[there, side[there] + 1])
 
+    def merge_long(self, word: bytes) -> bytes:
+        """As :meth:`merge` for one word of any length, in time that grows about linearly with it.
+
+        Tokens keep their places, and closing a gap only relinks its neighbours.
+        Places wait under the rank of the pair that starts there.
+        """
+        end = len(word)  # a place with no token, before the first and after the last
+        tokens = np.append(self.byte_ids[np.frombuffer(word, np.uint8)], np.int32(-1))
+        before, after = np.arange(-1, end), np.arange(1, end + 2)
+        before[0] = after[end] = end
+        joined = self.join(tokens, tokens[after])
+        ranks: list[int] = []
+        waiting: dict[int, list[np.ndarray]] = {}
+
+        def wait(places: np.ndarray) -> None:
+            places = places[joined[places] != _NONE]
+            places = places[np.argsort(joined[places], kind="stable")]
+            own = joined[places]
+            for some in np.split(places, np.flatnonzero(own[1:] != own[:-1]) + 1) if len(places) else ():
+                rank = int(joined[some[0]])
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heappush(ranks, rank)
+                waiting[rank].append(some)
+
+        wait(np.arange(end))
+        while ranks:
+            rank = heappop(ranks)
+            found = np.unique(np.concatenate(waiting.pop(rank)))
+            found = found[joined[found] == rank]
+            if not len(found):
+                continue
+            order = np.arange(len(found))
+            overlaps = np.append(False, after[found[:-1]] == found[1:])
+            first = found[(order - np.maximum.accumulate(np.where(overlaps, 0, order))) % 2 == 0]
+            second = after[first]
+            new = np.full(len(first), rank, np.int32)
+            previous = np.where(np.append(False, second[:-1] == before[first[1:]]), new, tokens[before[first]])
+            lower = np.minimum(self.join(previous, new), self.join(new, tokens[after[second]])) < rank
+            if lower.any():  # a pair that one of these merges makes comes before the merges right of it
+                last = int(lower.argmax())
+                first, second, new = first[:last + 1], second[:last + 1], new[:last + 1]
+            right = after[second]
+            tokens[first], tokens[second], joined[second] = new, -1, _NONE
+            after[first], before[right] = right, first
+            before[0] = end
+            changed = np.unique(np.concatenate([first, before[first]]))
+            joined[changed] = self.join(tokens[changed], tokens[after[changed]])
+            wait(np.union1d(changed, found[found > first[-1]]) if lower.any() else changed)
+        return tokens[tokens >= 0].astype("<i4").tobytes()
+
     def _learn(self, missing: set[str]) -> dict[str, bytes]:
         """Ids of chunks met for the first time."""
         parts: dict[str, list[str]] = {}
@@ -158,6 +213,9 @@ class ByteBPE:
             else:
                 buckets.setdefault((len(data) - 1).bit_length(), []).append(word)
         for bits, words in buckets.items():
+            if 1 << bits > LONGEST_ROW:
+                encoded.update((w, self.merge_long(w.encode())) for w in words)
+                continue
             step = max(1, (1 << 18) >> bits)
             for i in range(0, len(words), step):
                 some = words[i:i + step]

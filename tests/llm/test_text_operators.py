@@ -57,6 +57,32 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(docs):
         assert bytes(row.decoded) == (TEXTS[i] or "").encode()
 
 
+@needs_tokenizers
+def test_long_runs_of_letters_equal_the_library():
+    with open(f"{FOLDER}/byte_bpe_50k.tiktoken", "rb") as f:
+        ranks = byte_bpe.parse_ranks(f.read())
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    coder = byte_bpe.ByteBPE(ranks)
+    # Made-up runs without a split: few and many different letters, one letter only, and another script.
+    runs = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoinshr", "a", "aé中b") for n in (2, 9, 60, 9000)]
+    runs.append("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000)))
+    for run in runs:
+        expected = plain.encode_ordinary(run)
+        assert np.frombuffer(coder.merge_long(run.encode()), "<i4").tolist() == expected
+        assert np.frombuffer(coder.encode_batch([run])[0], "<i4").tolist() == expected
+
+
+def test_merges_that_make_an_earlier_pair_come_in_order():
+    # Made-up ranks: joining b and c makes a pair with a that ranks before it.
+    parts = ["abc", "bc", "ca", "abca", "aa", "bcbc", "abcabc"]
+    ranks = {bytes([i]): i for i in range(256)} | {p.encode(): 256 + i for i, p in enumerate(parts)}
+    coder, rng = byte_bpe.ByteBPE(ranks), random.Random(2)
+    for _ in range(300):
+        word = "".join(rng.choices("abc", k=rng.randint(2, 40))).encode()
+        assert coder.merge_long(word) == coder.merge([word])[0]
+
+
 @needs_tokenizers
 def test_packed_sequences_hold_every_token_once(docs):
     path, capacity = f"{FOLDER}/byte_bpe_50k.json", 512
