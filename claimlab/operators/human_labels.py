@@ -57,14 +57,23 @@ def best_known_labels(claims: DataFrame, items: DataFrame) -> DataFrame:
                     F.when(F.col("is_green_human").isNotNull(), "human").otherwise("silver").alias("label_source")))
 
 
-def round_outcomes(items: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per round: claims queued, judged, reviewed and compared, and how often the reviewer overruled the judge."""
+def reviewed_answers(items: DataFrame, calls: DataFrame) -> DataFrame:
+    """(run_id, doc_id, _human, is_fallback, is_compared, is_overruled) per queued claim and round.
+
+    The judge's answer is compared with the reviewer's if both gave one, fallbacks aside.
+    """
     finals = final_assessment_per_doc(calls).select("run_id", "doc_id", "llm_green_suggested", "is_fallback")
     rows = (unique_items(items).select("run_id", "doc_id", human_label().alias("_human"))
             .join(finals, ["run_id", "doc_id"], "left"))
     compared = F.col("_human").isNotNull() & ~F.col("is_fallback")
-    return (rows.groupBy("run_id").agg(
+    return rows.select("run_id", "doc_id", "_human", "is_fallback", compared.alias("is_compared"),
+                       (compared & (F.col("llm_green_suggested") != F.col("_human"))).alias("is_overruled"))
+
+
+def round_outcomes(items: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per round: claims queued, judged, reviewed and compared, and how often the reviewer overruled the judge."""
+    return (reviewed_answers(items, calls).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_queued"), F.count("is_fallback").alias("n_judged"),
-        F.count("_human").alias("n_reviewed"), F.count_if(compared).alias("n_compared"),
-        F.count_if(compared & (F.col("llm_green_suggested") != F.col("_human"))).alias("n_overruled"))
+        F.count("_human").alias("n_reviewed"), F.count_if("is_compared").alias("n_compared"),
+        F.count_if("is_overruled").alias("n_overruled"))
         .withColumn("overruled_share", F.try_divide(F.col("n_overruled").cast("double"), F.col("n_compared"))))

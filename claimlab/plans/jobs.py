@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlab.functions.labels import LABEL_COL, silver_label_expr
-from claimlab.operators import consensus, corpus_checks, duplicates, judge_log, sampling, selection
+from claimlab.operators import (consensus, corpus_checks, cross_fitting, drift, duplicates, green_share, judge_log, sampling,
+                                selection)
 from claimlab.operators.classifier import LinearModel, fit_classifier
 from claimlab.operators.encoders import HashedTokenEncoder, embed_text
-from claimlab.operators.human_labels import best_known_labels, round_outcomes, settled_labels, unreadable_labels
+from claimlab.operators.components import connected_components
+from claimlab.operators.human_labels import (best_known_labels, reviewed_answers, round_outcomes, settled_labels,
+                                             unreadable_labels)
 from claimlab.operators.judge import KeywordJudge, PhraseJudge, llm_judge
 from claimlab.operators.metrics import (binary_metrics, confusion_counts as confusion, metric_intervals,
                                         split_label_counts as slc, value_counts)
 from claimlab.operators.text_features import hashed_text_features as hashed_features
+from claimlab.operators.vector_search import nearest_vectors
 from claimlab.operators.vectors import (latest_claim_vector as latest_vectors, usable_vector,
                                         validate_claim_vectors as validate_vectors)
 from claimlab.plans import retraining, stage1, stage2, stage3
@@ -37,9 +41,12 @@ from claimlab.sources.run_log import (append_run_log as append_log, best_run_by_
 from claimlab.sources.tables import (claims_split, load_corpus, read_table, table_path, unique_claims,
                                      work_partitions)
 from claimlab.sources.working_set import read_working_set, write_working_set
+from claimlab.streaming.jobs import utc_day
 
 QUEUE_SIZE = 100
 SEED = 42
+#: Strengths of regularisation (C) that tuning compares.
+STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
 # ---------------------------------------------------------------- inputs
@@ -206,15 +213,18 @@ def duplicate_text_groups(spark: SparkSession, d: str) -> DataFrame:
 
 
 def near_duplicate_links(spark: SparkSession, d: str) -> DataFrame:
-    """Near-duplicate pairs, written to the run folder; the shingle sets are built once."""
+    """Links between near copies of a claim (similarity 0.8 or more), with the smallest id of the group that they join."""
     out = new_run_dir(spark, "near-duplicates")
     sets = duplicates.shingle_sets(_claims(spark, d, spread=True).select("id", "text")) \
                      .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        duplicates.near_duplicate_pairs(None, sets=sets).write.mode("overwrite").parquet(out)
+        duplicates.near_duplicate_pairs(None, min_jaccard=0.8, sets=sets).write.mode("overwrite").parquet(out)
     finally:
         sets.unpersist()
-    return spark.read.parquet(out)
+    links = spark.read.parquet(out)
+    groups = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    return (links.join(groups.select(F.col("node").alias("id_a"), F.col("component").alias("group_id")), "id_a")
+            .select("id_a", "id_b", "jaccard", "group_id"))
 
 
 def split_text_leakage(spark: SparkSession, d: str) -> DataFrame:
@@ -353,6 +363,32 @@ def score_full_corpus(spark: SparkSession, d: str, run_dir: str | None = None) -
     return _scored_corpus(spark, d, model).drop("x")
 
 
+def correct_scores_for_green_share(spark: SparkSession, d: str) -> DataFrame:
+    """The whole corpus's scores, corrected for the share of green claims that it really holds."""
+    model, featured = _fitted(spark, d)
+    trained = featured.where(F.col("split") == "train_silver").agg(F.avg(LABEL_COL)).first()[0]
+    scored = _scored_corpus(spark, d, model).select("id", "p_green")
+    share = green_share.green_share(scored, stage2.scored(model, featured, "eval_silver"), trained)
+    featured.unpersist()
+    return scored.withColumns({"green_share": F.lit(share), "p_corrected": green_share.corrected("p_green", share, trained)})
+
+
+def delivery_drift(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """How far each month's delivery differs from the one before it in text length and scores.
+
+    With the ``run_dir`` of an earlier run, ``d`` holds new rows only; they are
+    compared with the summaries kept there and scored by the model kept there, if any.
+    """
+    run = run_dir or new_run_dir(spark, "delivery-drift")
+    kept = run_dir if run_dir and path_exists(spark, f"{run_dir}/model") else None
+    month = F.trunc(utc_day("ingested_at"), "month").alias("month")
+    rows = (_claims(spark, d, None).select("id", month, F.length("text").cast("double").alias("text_length"))
+            .join(score_full_corpus(spark, d, kept).select("id", "p_green"), "id", "left"))
+    measures = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("text_length", "p_green")))
+    drift.store_summaries(rows.select("month", F.inline(measures)), f"{run}/summaries")
+    return drift.drift_report(spark, f"{run}/summaries")
+
+
 def diverse_review_queue(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
     """Queue unsure claims that differ from each other and that neither training, evaluation nor a reviewer has used."""
     model, featured = _fitted(spark, d)
@@ -400,6 +436,25 @@ def train_and_log_baseline(spark: SparkSession, d: str) -> DataFrame:
     return row
 
 
+def tune_baseline(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Choose C by cross-validation on the training split, then fit, evaluate and log the baseline with it."""
+    run = run_dir or new_run_dir(spark, "tuning")
+    featured = _featured(spark, d).cache()
+    train = featured.where(F.col("split") == "train_silver")
+    compared = cross_fitting.compare_strengths(train, STRENGTHS, seed=SEED)
+    best = cross_fitting.best_strength(compared)
+    _seed_log(spark, d, f"{run}/run_log")
+    stage2.log_evaluation(spark, stage2.fit_baseline(featured, best), featured, f"{run}/run_log", f"baseline_c{best:g}")
+    featured.unpersist()
+    return spark.createDataFrame([(c, f1, c == best) for c, f1 in compared], "C double, f1_score double, is_best boolean")
+
+
+def suspect_silver_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Working-set claims whose silver label is probably wrong, for a person to correct."""
+    suspects = cross_fitting.suspect_labels(_featured(spark, d), seed=SEED)
+    return suspects.select("id", "text", LABEL_COL, "p_green")
+
+
 def export_review_queue(spark: SparkSession, d: str) -> DataFrame:
     """Stage 2b: score the written working set's pool and export the queue CSV."""
     run = new_run_dir(spark, "stage2b")
@@ -572,6 +627,18 @@ def collect_human_labels(spark: SparkSession, d: str) -> DataFrame:
     return settled_labels(items)
 
 
+def neighbours_of_overruled_claims(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The unreviewed claims most like each one where a reviewer overruled the judge; prints the share of true ones found."""
+    latest = latest_vectors(_vectors(spark, d).where(F.col("encoder_version") == "v1"), _claims(spark, d, None))
+    usable = F.exists("vector", lambda v: v != 0) & F.forall("vector", lambda v: F.abs(v) < float("inf"))
+    vectors = latest.where(usable).select(F.col("claim_id").alias("id"), F.col("vector").alias("x"))
+    overruled = reviewed_answers(_items(spark, d), _calls(spark, d)).where("is_overruled").select(F.col("doc_id").alias("id")).distinct()
+    reviewed = settled_labels(_items(spark, d)).select(F.col("doc_id").alias("id"))
+    found, recall = nearest_vectors(vectors.join(overruled, "id", "left_semi"), vectors.join(reviewed, "id", "left_anti"), k)
+    print(f"share of true neighbours found: {recall:.4f}")
+    return found
+
+
 def consensus_labels(spark: SparkSession, d: str) -> DataFrame:
     """One label per judged or reviewed claim from all votes on it; prints how far each source can be trusted."""
     labels, trust = consensus.consensus(consensus.votes_per_claim(_labelled(spark, d, None), _calls(spark, d), _items(spark, d)))

@@ -90,10 +90,11 @@ def test_near_duplicates_against_all_pairs(spark, data_dir):
     claims = jobs._claims(spark, f"{data_dir}/sf0.01").select("id", "text").collect()
     sets = {r.id: frozenset(_shingles(r.text)) for r in claims if r.text is not None}
     sets = {k: v for k, v in sets.items() if v}
-    got = {(r.id_a, r.id_b): r.jaccard for r in jobs.near_duplicate_links(spark, f"{data_dir}/sf0.01").collect()}
+    rows = jobs.near_duplicate_links(spark, f"{data_dir}/sf0.01").collect()
+    got = {(r.id_a, r.id_b): r.jaccard for r in rows}
     for (a, b), j in got.items():
         exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        assert a < b and exact >= 0.7 and j == pytest.approx(exact)
+        assert a < b and exact >= 0.8 and j == pytest.approx(exact)
     group = {k: k for k in sets}
 
     def root(k):
@@ -103,6 +104,7 @@ def test_near_duplicates_against_all_pairs(spark, data_dir):
 
     for a, b in got:
         group[max(root(a), root(b))] = min(root(a), root(b))
+    assert all(r.group_id == root(r.id_a) for r in rows)
     ids = sorted(sets)
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
