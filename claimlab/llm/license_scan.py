@@ -4,6 +4,8 @@ Every run of ``k`` words of a document is hashed and joined with the places of
 equal runs in the notice templates. Hits whose distance between document and
 template place is equal lie on one diagonal; a copied notice puts nearly all
 its hits on one, or on a few neighbours where words were added or dropped.
+The words of a run are compared too, so the votes of a span show which of the
+notice's words it really holds.
 """
 
 from __future__ import annotations
@@ -14,33 +16,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlab.llm.license_notices import NOTICES
+
 #: Anything but digits, letters a-z and characters beyond ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
-#: Public licence notices, by label.
-TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-            " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
-            " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
-            " the Software"),
-    ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
-               " compliance with the License. You may obtain a copy of the License at"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-            " Public License as published by the Free Software Foundation"),
-    ("gpl", "licensed under the GNU General Public License, version 3"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-            " that the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-            " hereby granted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "licensed under CC BY 4.0"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0"),
-)
 RUN_WORDS = 4
-#: Places by which neighbouring diagonals may differ, and the share of a template's runs that a span must hold.
-DRIFT, MIN_SHARE = 3, 0.7
+#: Places by which neighbouring diagonals may differ, and the share of words that a span and a template must have in common.
+DRIFT, MIN_SHARE = 3, 0.8
 
 
 def words(text: Column) -> Column:
@@ -72,39 +55,44 @@ def runs(found: str, k: int = RUN_WORDS) -> Column:
     return F.arrays_zip(*(F.slice(F.col(found), j + 1, n).alias(f"w{j}") for j in range(k)))
 
 
-def template_places(spark, templates=TEMPLATES, k: int = RUN_WORDS) -> DataFrame:
-    """(hash, template, label, place, n_runs): where each run of ``k`` words stands in a template."""
+def template_places(spark, templates=NOTICES, k: int = RUN_WORDS) -> DataFrame:
+    """(hash, same, template, label, place, n_words): where each run ``same`` of ``k`` words stands in a template."""
     texts = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"))
                       for i, (label, text) in enumerate(templates)))
     return (spark.range(1).select(F.explode(texts).alias("t")).select("t.*", words(F.col("t.text")).alias("w"))
-            .select("template", "label", F.size(runs("w", k)).alias("n_runs"), F.posexplode(runs("w", k)).alias("place", "run"))
-            .select(F.xxhash64("run").alias("hash"), "template", "label", "place", "n_runs"))
+            .select("template", "label", F.size("w").alias("n_words"), F.posexplode(runs("w", k)).alias("place", "same"))
+            .select(F.xxhash64("same").alias("hash"), "same", "template", "label", "place", "n_words"))
 
 
-def notices(docs: DataFrame, templates=TEMPLATES, k: int = RUN_WORDS, min_share: float = MIN_SHARE,
+def notices(docs: DataFrame, templates=NOTICES, k: int = RUN_WORDS, min_share: float = MIN_SHARE,
             key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, label, first_word, last_word, share): spans that hold at least ``min_share`` of a template's runs.
+    """(key, label, first_word, last_word, share): spans that have at least ``min_share`` of their words from a template.
 
-    The template table is broadcast; its size is that of ``templates``, not of
-    the data. Only hits are shuffled.
+    ``share`` is the number of the template's words found there, over the
+    longer of template and span. Of spans that end at the same word only the
+    best counts, as licences of one family differ in few words. The template table is broadcast; its size is
+    that of ``templates``, not of the data. Only hits are shuffled.
     """
     places = F.broadcast(template_places(docs.sparkSession, templates, k))
     hits = (docs.select(F.col(key), words(F.col(text)).alias("w"))
             .select(key, F.posexplode(runs("w", k)).alias("at", "run"))
-            .select(key, "at", F.xxhash64("run").alias("hash")).join(places, "hash"))
-    diagonals = (hits.groupBy(key, "template", "label", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
+            .select(key, "at", "run", F.xxhash64("run").alias("hash")).join(places, "hash").where("run = same"))
+    diagonals = (hits.groupBy(key, "template", "label", "n_words", (F.col("at") - F.col("place")).alias("diagonal"))
+                 .agg(F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")))
     across = Window.partitionBy(key, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(across) > DRIFT, F.lit(True)).cast("int")
     spans = (diagonals.withColumn("_apart", apart).withColumn("span", F.sum("_apart").over(across))
-             .groupBy(key, "template", "label", "n_runs", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), F.max("last").alias("_last")))
-    length = F.greatest(F.col("n_runs"), F.col("_last") - F.col("first_word") + 1)
-    return (spans.withColumn("share", F.least(F.col("votes") / length, F.lit(1.0))).where(F.col("share") >= min_share)
-            .select(key, "label", "first_word", (F.col("_last") + k - 1).alias("last_word"), "share"))
+             .groupBy(key, "template", "label", "n_words", "span")
+             .agg(F.flatten(F.collect_list("places")).alias("places"), F.min("first").alias("first_word"),
+                  (F.max("last") + k - 1).alias("last_word")))
+    common = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + k - 1)))))
+    length = F.greatest(F.col("n_words"), F.col("last_word") - F.col("first_word") + 1)
+    best = F.max("share").over(Window.partitionBy(key, "last_word"))
+    return (spans.withColumn("share", common / length).where(F.col("share") >= min_share)
+            .withColumn("_best", best).where(F.col("share") == F.col("_best")).select(key, "label", "first_word", "last_word", "share"))
 
 
-def scan_licenses(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, key: str = "doc_id",
+def scan_licenses(docs: DataFrame, phrases=PHRASES, templates=NOTICES, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """(key, n_words, n_base, first_word, last_word, base_labels, labels, score) per document.
 

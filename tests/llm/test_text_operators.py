@@ -149,7 +149,7 @@ def test_texts_without_a_letter_have_no_language(docs):
 def test_licence_phrases_and_notices(spark):
     # Made-up documents around real phrases and notices.
     texts = ["x MIT License, y mit\nlicense", "permitted license", None, "so: licensed under CC BY-NC 4.0.",
-             "intro " + license_scan.TEMPLATES[0][1].replace("free of charge", "free of any charge") + " outro"]
+             "intro " + license_scan.NOTICES[0][1].replace("free of charge", "free of any charge") + " outro"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = [tuple(r)[1:7] for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
     assert rows[0] == (6, 2, 1, 4, "mit", "mit")
@@ -157,6 +157,44 @@ def test_licence_phrases_and_notices(spark):
     assert rows[3][4:] == ("", "cc-by-nc") and rows[4][4:] == ("", "mit")
 
 
+def test_spans_of_notices_equal_a_search_of_every_stretch(spark):
+    rng = random.Random(11)
+    cut = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
+    family = {"gpl", "lgpl", "agpl", "cc-by", "cc-by-sa", "cc-by-nc"}
+    templates = [x for x in license_scan.NOTICES if x[0] not in family]
+    notices = [(i, label, cut(text.lower())) for i, (label, text) in enumerate(templates)]
+    texts = []
+    for n in range(90):  # Made-up documents: changed notices, or parts of them, between other words
+        words = list(notices[n % len(notices)][2])
+        for _ in range(rng.choice((0, 0, 1, 4, 12))):
+            words[rng.randrange(len(words))] = "other"
+        words = words[:rng.choice((len(words), len(words), len(words) // 2))]
+        texts.append(" ".join(["before"] * rng.randrange(9) + words + ["after"] * rng.randrange(9)))
+
+    def labels(text):
+        found, k = set(), license_scan.RUN_WORDS
+        words = cut(text.lower())
+        for _, label, notice in notices:
+            # No words are added or dropped here, so every copy lies on one diagonal.
+            for shift in range(-len(notice), len(words)):
+                held = [j for j in range(len(notice) - k + 1) if j + shift >= 0 and words[j + shift:j + shift + k] == notice[j:j + k]]
+                same = {j + i for j in held for i in range(k)}
+                if same and len(same) / len(notice) >= license_scan.MIN_SHARE:
+                    found.add(label)
+        return found
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    rows = license_scan.notices(docs, templates).groupBy("doc_id").agg(F.collect_set("label").alias("labels")).collect()
+    assert {r.doc_id: set(r.labels) for r in rows} == {i: x for i, t in enumerate(texts) if (x := labels(t))}
+    assert 25 < len(rows) < 90
+
+
+def test_notices_of_one_family_are_told_apart(spark):
+    docs = spark.createDataFrame([(i, f"see: {text}. End") for i, (_, text) in enumerate(license_scan.NOTICES)], "doc_id int, text string")
+    found = {(r.doc_id, r.label) for r in license_scan.notices(docs).collect()}
+    assert found == {(i, label) for i, (label, _) in enumerate(license_scan.NOTICES)}
+
+
 def test_listed_url_rules_and_mined_ones(spark):
     # Made-up addresses.
     urls = ["HTTP://A.Example.NET/en/1", "http://a.example.net/de/", "http://net", "x://example.com/de/?q#f", "b.org/fr/", None,
