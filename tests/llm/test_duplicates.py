@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from claimlab.llm import (chat_format, compression_quality, license_scan, minhash_dedup, sequence_packing, token_counts,
@@ -52,6 +53,33 @@ def test_vectors_against_all_pairs(spark):
     assert links and got == {n: (sum(n in p for p in links), root[n], root[n] == n) for n in root}
 
 
+def test_codes_leave_only_pairs_near_the_threshold_open():
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((20, 256))
+    x = pd.Series([centres[i % 20] + rng.standard_normal(256) * rng.choice([0.2, 0.3, 0.6]) for i in range(400)])
+    code = vector_dedup.encode(x)
+    unit = vector_dedup.unit_rows(x)
+    cosine = unit @ unit.T
+    opened = np.zeros(cosine.shape, bool)
+    for i, j in vector_dedup.open_pairs(code, code, 0.93):
+        opened[i, j] = True
+    assert opened[cosine >= 0.93].all() and (cosine >= 0.93).sum() > 800
+    assert not opened[cosine < 0.7].any() and (cosine < 0.7).any()
+    near = np.zeros(cosine.shape, bool)
+    for i, j in vector_dedup.close_pairs(code.assign(x=x), code.assign(x=x), 0.93):
+        near[i, j] = True
+    assert (near == (cosine >= 0.93)).all()
+
+
+def test_vectors_with_a_plain_key_name_missing_keys_and_other_columns(spark):
+    rows = [(1, [1.0, 0.0], "a", 5), (2, [2.0, 0.01], "a", 6), (None, [1.0, 0.0], "a", 7), (3, [1.0, 0.0], "b", 8),
+            (4, [1.0], "a", 9), (4, [-3.0], "a", 9)]
+    table = spark.createDataFrame(rows, "id bigint, x array<double>, g string, n int")
+    got = vector_dedup.near_vectors(table, key="id", vector="x", group="g").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), (3, 0, 3, True), (4, 0, 4, True), (4, 0, 4, True)], key=repr)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(1)
     words = [f"w{rng.randrange(40)}" for _ in range(600)]
