@@ -38,7 +38,7 @@ READ_ROWS = 256
 REMEMBERED = 1 << 16
 #: Token pairs whose counts are broadcast at a time.
 PART_PAIRS = 1 << 21
-ALIGNED = "struct<a_ids: array<int>, b_ids: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
+COLUMNS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
 
 def common_offsets(a: np.ndarray, b: np.ndarray, a_from: np.ndarray, a_to: np.ndarray) -> np.ndarray:
@@ -155,7 +155,8 @@ def _blocks(texts: pa.Array):
         yield some
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text: str = "text",
+                 packed: bool = False) -> DataFrame:
     """(key, a_ids, b_ids, a_sizes, b_sizes) per document: both tokenizers' ids, and how many of each a group takes.
 
     ``a_path`` is a byte-level BPE in JSON format, which reads the text after
@@ -163,6 +164,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
     that is null or empty, or that either cannot give back exactly, has empty
     lists. Strings that look like special tokens are plain text. Repeated rows
     give repeated results, an empty table an empty one; other columns are ignored.
+    ``packed`` gives each list as bytes, four for each number, which are
+    cheaper to write and read than arrays. The other functions here take both.
     """
     prepare(docs.sparkSession, BATCH_BYTES)
     with open(a_path, encoding="utf-8") as f, open(b_path, "rb") as g:
@@ -170,7 +173,9 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
     check_model(files[1])
     sent = docs.sparkSession.sparkContext.broadcast(files)
 
-    @F.arrow_udf(ALIGNED)
+    kind = "binary" if packed else "array<int>"
+
+    @F.arrow_udf(f"struct<{', '.join(f'{c}: {kind}' for c in COLUMNS)}>")
     def align(texts: pa.Array) -> pa.Array:
         both = _tokenizers(*sent.value)
         parts = [both.align(some) for some in _blocks(texts)]
@@ -178,14 +183,23 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
         for i in range(4):
             lists = [x for part in parts for x in part[i]]
             ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *lists]))))
-        return pa.StructArray.from_arrays(columns, ["a_ids", "b_ids", "a_sizes", "b_sizes"])
+            values = np.concatenate([np.zeros(0, np.int32), *lists])
+            columns.append(pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends * 4), pa.py_buffer(values)])
+                           if packed else pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
+        return pa.StructArray.from_arrays(columns, COLUMNS)
 
     return docs.select(F.col(key), align.asNondeterministic()(F.col(text)).alias("_g")).select(key, "_g.*")
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each list ends among them."""
+    """All values of a column of lists, packed or not, and where each list ends among them."""
+    if pa.types.is_binary(column.type):
+        _, offsets, data = column.buffers()
+        if not len(column):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 4
+        values = np.frombuffer(data, np.int32, ends[-1]) if ends[-1] else np.zeros(0, np.int32)
+        return values[ends[0]:], ends[1:] - ends[0]
     ends = column.offsets.to_numpy().astype(np.int64)
     return column.values.to_numpy()[ends[0]:ends[-1]], ends[1:] - ends[0]
 
@@ -209,7 +223,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
             links, counts = both, np.bincount(at, np.concatenate([counts, n]), len(both)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
 
-    counted = (aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "link bigint, n bigint")
+    counted = (aligned.select(*COLUMNS).mapInArrow(count, "link bigint, n bigint")
                .groupBy("link").agg(F.sum("n").alias("n")).withColumn("b", F.col("link").bitwiseAND(0xFFFFFFFF)))
     most = counted.groupBy("b").agg(F.max("n").alias("most"))
     return counted.join(most, "b").select("link", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -242,7 +256,7 @@ def with_link_scores(aligned: DataFrame, part_pairs: int = PART_PAIRS) -> DataFr
 
         if i:
             aligned = aligned.checkpoint()
-        new = score("a_ids", "b_ids", "a_sizes", "b_sizes")
+        new = score(*COLUMNS)
         aligned = aligned.withColumns({c: F.col(c) + new[c] for c in ("n_best", "count_sum")})
     return aligned
 
@@ -278,11 +292,10 @@ def alignment_report(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_
     and odd tables are treated as in :func:`align_tokens`.
     """
     folder = new_run_dir(docs.sparkSession, "token-alignment")
-    align_tokens(docs, a_path, b_path, key, text).write.parquet(folder)
+    align_tokens(docs, a_path, b_path, key, text, packed=True).write.parquet(folder)
     # Documents hold long lists, and Spark's Parquet reader unpacks a fixed number of rows at once: fewer fit the heap.
     docs.sparkSession.conf.set("spark.sql.parquet.columnarReaderBatchSize", READ_ROWS)
     aligned = with_link_scores(docs.sparkSession.read.parquet(folder))
-    groups = F.size("a_sizes").cast("bigint")
-    return aligned.select(key, F.size("a_ids").cast("bigint").alias("n_a"), F.size("b_ids").cast("bigint").alias("n_b"),
-                          groups.alias("n_groups"), groups.alias("n_links"), "n_best", "count_sum",
-                          groups_sha256("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"))
+    n_a, n_b, groups = ((F.octet_length(c) / 4).cast("bigint") for c in COLUMNS[:3])
+    return aligned.select(key, n_a.alias("n_a"), n_b.alias("n_b"), groups.alias("n_groups"), groups.alias("n_links"),
+                          "n_best", "count_sum", groups_sha256(*COLUMNS).alias("groups_sha256"))

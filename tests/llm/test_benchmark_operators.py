@@ -195,7 +195,10 @@ def test_alignment_equals_the_libraries_common_ends(spark, part_pairs):
         assert len(r.a_sizes) == len(r.b_sizes) == len(groups), texts[r.doc_id]
         assert r.digest == (hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
         assert (r.n_best, r.count_sum) == (sum(count[x] == most[x[1]] for x in links), sum(count[x] for x in links))
-    assert token_alignment.alignment_report(docs, *paths).count() == len(texts)
+    report = [tuple(r) for r in token_alignment.alignment_report(docs, *paths).collect()]  # from packed lists
+    assert sorted(report) == sorted(
+        (r[0], len(r.a_ids), len(r.b_ids), len(r.a_sizes), len(r.b_sizes), r.n_best, r.count_sum, r.digest)
+        for r in aligned.select("*", token_alignment.groups_sha256(*columns).alias("digest")).collect())
     assert token_alignment.alignment_report(docs.limit(0), *paths).count() == 0
 
 
