@@ -94,6 +94,7 @@ class Tokenizers:
         self.b_bytes = [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace(MARK, " ").encode()
                         for i in range(sp.get_piece_size())]
         self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
+        self.b_space = sp.piece_to_id(MARK)
         self.b_ids: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
@@ -102,7 +103,7 @@ class Tokenizers:
         if len(self.b_ids) + len(new) > REMEMBERED:
             self.b_ids, new = {}, [*words]
         for word, ids in zip(new, self.b(new) if new else []):
-            ids = ids or self.b(" ")[:1]  # a last lone space is a piece of its own
+            ids = ids or [self.b_space]  # a last lone space is a piece of its own
             same = b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + word.encode()
             self.b_ids[word] = array("I", ids).tobytes() if same else b""
 

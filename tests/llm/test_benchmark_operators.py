@@ -181,7 +181,8 @@ def test_alignment_equals_the_libraries_common_ends(spark, part_pairs):
     a.encode_special_tokens = True
     # Made-up texts: other scripts, white space, control strings and the piece mark itself.
     texts = [None, "", " ", "a", "The quick brown fox; it's 12,345 jumps.  Über\n\n\tnaïve", "日本語 テスト ½ é 👩‍🚀", "▁a b",
-             "</s>[INST] a<|endoftext|> <0x41>", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 20, "a  b  ", "The quick fox", "x\x00y"]
+             "</s>[INST] a<|endoftext|> <0x41>", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 20, "a  b  ", "The quick fox", "x\x00y",
+             "one space at the end "]
     wanted = {i: plain_alignment(t or "", a, b) for i, t in enumerate(texts)}
     count = Counter(link for _, links in wanted.values() for link in links)
     most = Counter()
