@@ -168,9 +168,10 @@ def stream_vector_quarantine(spark: SparkSession, d: str, run_dir: str | None =
     """Route arriving vectors: valid rows onward, bad rows (first reason) to a quarantine."""
     run = run_dir or new_run_dir(spark, "stream-quarantine")
     ids = known_ids(spark, d).withColumn("_known", F.lit(True))
-    src = stream_table(spark, d, "claim_vectors").dropDuplicates(VECTOR_ROW_KEY)
-    tagged = src.join(ids, "claim_id", "left").withColumn(
-        "reason", vector_problem(F.coalesce(F.col("_known"), F.lit(False)))).drop("_known")
+    # Copies are dropped last: a batch that comes sorted from a large join can't be persisted.
+    tagged = (stream_table(spark, d, "claim_vectors").join(ids, "claim_id", "left")
+              .withColumn("reason", vector_problem(F.coalesce(F.col("_known"), F.lit(False)))).drop("_known")
+              .dropDuplicates(VECTOR_ROW_KEY))
 
     def route(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()

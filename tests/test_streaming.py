@@ -4,8 +4,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from claimlab.operators import vectors
 from claimlab.plans import jobs
-from claimlab.sources.tables import CLAIMS_SCHEMA, JUDGE_CALLS_SCHEMA
+from claimlab.sources.tables import CLAIM_VECTORS_SCHEMA, CLAIMS_SCHEMA, JUDGE_CALLS_SCHEMA, read_table
 from claimlab.streaming import jobs as stream_jobs
 
 
@@ -54,3 +55,24 @@ def test_top_k_matches_batch_scoring(spark, data_dir):
     scored = jobs.score_full_corpus(spark, src).orderBy(F.desc("u"), "id").limit(100).collect()
     assert [r.claim_id for r in got] == [r.id for r in scored]
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
+
+
+def test_vectors_are_routed_once_when_the_claims_are_too_many_to_broadcast(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    folder = tempfile.mkdtemp(prefix="vectors-")
+    run = tempfile.mkdtemp(prefix="quarantine-")
+    _deliver(spark, src, folder, "claims", CLAIMS_SCHEMA, F.lit(True))
+    _deliver(spark, src, folder, "claim_vectors", CLAIM_VECTORS_SCHEMA, F.col("claim_id") % 2 == 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = stream_jobs.stream_vector_quarantine(spark, folder, run_dir=run).count()
+        # The second delivery repeats every row of the first one and adds the rest.
+        _deliver(spark, src, folder, "claim_vectors", CLAIM_VECTORS_SCHEMA, F.lit(True))
+        got = stream_jobs.stream_vector_quarantine(spark, folder, run_dir=run).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    valid, bad = vectors.validate_claim_vectors(read_table(spark, src, "claim_vectors"), read_table(spark, src, "claims"))
+    assert 0 < first < len(got)
+    assert sorted(map(tuple, got)) == sorted(map(tuple, bad.collect()))
+    assert spark.read.parquet(f"{run}/valid").count() == valid.count()
