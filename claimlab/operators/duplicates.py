@@ -13,7 +13,8 @@ Near duplicates use MinHash locality-sensitive hashing on 5-word shingles:
    block, and the skewed join that attaches members to their class is split
    by adaptive execution.
 3. Each class's representative contributes its ``bands * rows`` MinHash
-   values; each band's hash becomes a bucket key.
+   values; each band's hash becomes a bucket key. Up to here only these keys
+   are shuffled. Shingle sets are fetched for representatives in company.
 4. In each bucket, every representative is compared with two leaders, so that
    pairs grow with the members and not with their square: the smallest id, and
    among those unlike it the one that meets most others over all buckets.
@@ -109,6 +110,16 @@ def shingle_sets(claims: DataFrame, key: str = "id", size: int = 5, bands: int =
     return sets.where(F.size("set") > 0)
 
 
+def _sets_of(wanted: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """(rep, set) of the wanted classes (_sk, rep).
+
+    Most texts share no bucket, so their sets are left where they are: the
+    first join needs only the keys, by which the sets may be partitioned.
+    """
+    found = sets.select(F.col(key).alias("rep"), "_sk", "set").join(wanted.select("rep").distinct(), "rep", "left_semi")
+    return found.join(wanted, ["rep", "_sk"], "left_semi").dropDuplicates(["_sk"]).select("rep", "set").checkpoint()
+
+
 def _compared(pairs: DataFrame, reps: DataFrame) -> DataFrame:
     """(id_a, id_b, jaccard): the distinct pairs and the exact jaccard of their shingle sets."""
     sa = reps.select(F.col("rep").alias("id_a"), F.col("set").alias("sa"))
@@ -171,28 +182,29 @@ def near_duplicate_pairs(claims: DataFrame, key: str = "id", min_jaccard: float
     if sets is None:
         sets = shingle_sets(claims, key, size, bands, rows)
     shared_dir(sets.sparkSession)
+    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                            lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))
     sets = sets.withColumn("_sk", F.xxhash64("set"))
+    keyed = sets.select("_sk", F.col(key).alias("member"), F.size("set").alias("n"), band_keys.alias("bands")).checkpoint()
     # One class per shingle set; min() combines map-side, so a text copied by a
     # third of the corpus is still one small partial aggregate per task.
-    classes = sets.groupBy("_sk").agg(F.min(key).alias("rep"), F.first("set").alias("set"),
-                                      F.first("sig").alias("sig")).checkpoint()
-    star = (sets.select("_sk", F.col(key).alias("member"))
-            .join(classes.select("_sk", "rep"), "_sk")
+    classes = keyed.groupBy("_sk").agg(F.min("member").alias("rep"), F.first("n").alias("n"),
+                                       F.first("bands").alias("bands")).checkpoint()
+    star = (keyed.select("_sk", "member").join(classes.select("_sk", "rep"), "_sk")
             .where(F.col("member") != F.col("rep"))
             .select(F.col("rep").alias("id_a"), F.col("member").alias("id_b"),
                     F.lit(1.0).alias("jaccard")))
-    reps = classes.select("rep", "set")
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                            lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))
-    buckets = classes.select("rep", F.size("set").alias("n"), F.explode(band_keys).alias("bucket"))
+    buckets = classes.select("_sk", "rep", "n", F.explode("bands").alias("bucket"))
     company = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"), F.min("rep").alias("leader")).where("met > 1")
     members = buckets.join(company, "bucket").checkpoint()
+    reps = _sets_of(members.select("_sk", "rep").distinct(), sets, key)
+    leaders, members = members.select("bucket", "leader").distinct(), members.drop("_sk", "leader")
     near = F.col("jaccard") >= min_jaccard
-    first = _compared_with_leader(members.drop("leader"), company.select("bucket", "leader"), reps)
+    first = _compared_with_leader(members, leaders, reps)
     most_met = (first.where(~near).select("bucket", "rep")
                 .join(members.groupBy("rep").agg(F.sum("met").alias("met")), "rep")
                 .groupBy("bucket").agg(F.max(F.struct("met", "rep")).alias("_l")).select("bucket", F.col("_l.rep").alias("leader")))
-    second = _compared_with_leader(members.drop("leader"), most_met, reps)
+    second = _compared_with_leader(members, most_met, reps)
     links = (first.unionByName(second).where(near & (F.col("id_a") != F.col("id_b")))
              .select("id_a", "id_b", "jaccard").distinct())
     groups = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from claimlab.operators.classifier import fit_classifier
 from claimlab.operators.encoders import HashedTokenEncoder, embed_text
 from claimlab.operators import duplicates
 from claimlab.plans import jobs
+from claimlab.session import shared_dir
 
 
 def _newton(X, y, C=1.0):
@@ -120,6 +122,19 @@ def test_near_duplicate_links_grow_with_the_copies(spark):
     assert 1999 <= links.count() <= 10 * 2000
 
 
+def test_only_keys_are_kept_of_texts_without_near_copies(spark):
+    # Made up: 600 unlike texts of 500 words, and a near copy of the first.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.concat(F.lit("w"), F.col("id") * 1000 + i)), " ")
+    rows = spark.range(600).select("id", text.alias("text"))
+    rows = rows.union(rows.where("id = 0").select(F.lit(600), F.concat("text", F.lit(" end"))))
+    shared_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {*folder.rglob("part-*")}
+    assert [(r.id_a, r.id_b) for r in duplicates.near_duplicate_pairs(rows).collect()] == [(0, 600)]
+    written = sum(f.stat().st_size for f in {*folder.rglob("part-*")} - before)
+    assert 0 < written < 601 * 496 * 8 / 4  # a quarter of all shingle sets
+
+
 def test_near_copies_are_linked_within_a_family_of_less_similar_texts(spark):
     # Made up: 40 texts with smaller ids differ from each template in 8 words (similarity below 0.7), one in its last word.
     rng = random.Random(6)
