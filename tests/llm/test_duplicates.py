@@ -136,3 +136,18 @@ def test_empty_tables_give_empty_results(spark):
     if folder := os.environ.get("TOKENIZER_DIR"):
         assert token_counts.count_tokens(docs, f"{folder}/piece_bpe_32k.model").count() == 0
         assert sequence_packing.pack_documents(docs, f"{folder}/byte_bpe_50k.json").count() == 0
+
+
+def test_components_leave_no_shuffle_files_of_their_steps(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := f.rsplit("/", 1)[-1]).startswith("shuffle_")}
+
+    old = shuffle_files()
+    groups = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert not shuffle_files() - old
+    assert spark.conf.get(setting) == before
+    assert {(r.node, r.component) for r in groups.collect()} == {(i, 0) for i in range(41)}
